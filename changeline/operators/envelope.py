@@ -128,8 +128,8 @@ def change_events(decoded: DataFrame) -> DataFrame:
     ``last_offset`` is the greatest offset.  The grouping is a partial
     aggregation, so redeliveries are combined before the shuffle.
 
-    Output columns: ``lsn, id, op, t, partition, offset, last_offset, copies,
-    kafka_timestamp, before, after, ts_ms, source_ts_ms, source_schema,
+    Output columns: ``lsn, id, op, t, partition, offset,
+    first_kafka_timestamp, last_offset, copies, kafka_timestamp, before, after, ts_ms, source_ts_ms, source_schema,
     source_table``.
     """
     e = F.col("env")
@@ -140,6 +140,7 @@ def change_events(decoded: DataFrame) -> DataFrame:
         F.struct(
             F.col("partition"),
             F.col("offset"),
+            F.col("kafka_timestamp").alias("broker_time"),
         ).alias("pos"),
         F.struct(
             F.coalesce(e["after"]["id"], e["before"]["id"]).alias("id"),
@@ -155,7 +156,7 @@ def change_events(decoded: DataFrame) -> DataFrame:
         F.col("kafka_timestamp"),
     )
     g = whole.groupBy("lsn").agg(
-        F.min_by(F.struct("pos", "v"), F.col("pos")).alias("first"),
+        F.min_by(F.struct("pos", "v"), F.struct(F.col("pos.partition"), F.col("pos.offset"))).alias("first"),
         F.min("kafka_timestamp").alias("kafka_timestamp"),
         F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("copies"),
@@ -167,6 +168,7 @@ def change_events(decoded: DataFrame) -> DataFrame:
         millis_to_timestamp(F.col("first.v.ts_ms")).alias("t"),
         F.col("first.pos.partition").alias("partition"),
         F.col("first.pos.offset").alias("offset"),
+        F.col("first.pos.broker_time").alias("first_kafka_timestamp"),
         "last_offset",
         "copies",
         "kafka_timestamp",

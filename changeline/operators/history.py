@@ -170,8 +170,9 @@ def mark_versions(keyed: DataFrame, ends: DataFrame) -> DataFrame:
 
     Input columns: ``id, epoch, split, lsn, op, t`` plus any payload.  Output:
     the events that open a version or close one (``u``, ``d``, and ``c``/``r``
-    on a closed key), each with ``close_t`` = the time its version ends (NULL
-    while open).  ``d`` rows are kept so callers can see closings.
+    on a closed key), each with ``prev_op`` (the key's previous event in the
+    epoch) and ``close_t`` = the time its version ends (NULL while open).
+    ``d`` rows are kept so callers can see closings.
     """
     part = ["id", "epoch", "split"]
     w1 = Window.partitionBy(*part).orderBy("lsn")
@@ -194,7 +195,7 @@ def mark_versions(keyed: DataFrame, ends: DataFrame) -> DataFrame:
     fix = groups.select(*part, "_prev_last", "_next_group")
     e2 = e1.join(fix, part)
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    kept = e2.where(_opens(F.col("op"), prev)).drop("_prev", "_prev_last")
+    kept = e2.withColumn("prev_op", prev).where(_opens(F.col("op"), F.col("prev_op"))).drop("_prev", "_prev_last")
     nxt = F.coalesce(F.lead(F.struct("lsn", "t")).over(w1), F.col("_next_group"))
     kept = kept.withColumn("_next", nxt).drop("_next_group")
     if ends is not None:

@@ -36,9 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        # Unset: fall back to a folder in the session's warehouse, which a
+        # cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
