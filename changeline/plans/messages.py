@@ -62,6 +62,18 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_messages(spark, base)
 
 
+FRAME_SPLIT_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+            WHEN octet_length(value) < 5 THEN 'too_short'
+            WHEN substr(hex(value), 1, 2) <> '00' THEN 'bad_magic'
+            ELSE 'ok' END AS status,
+       CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+            THEN CAST(('0x' || substr(hex(value), 3, 8)) AS UBIGINT)::BIGINT END AS schema_id
+FROM change_messages
+"""
+
+
 def frame_split(spark: SparkSession, base: str) -> DataFrame:
     """Header fields and body of every message value (JVM expressions only)."""
     m = _messages(spark, base)
@@ -278,6 +290,16 @@ def operation_counts(spark: SparkSession, base: str) -> DataFrame:
     return d.groupBy(F.col("data.op").alias("operation")).agg(F.count(F.lit(1)).alias("changes"))
 
 
+SCHEMA_VERSION_MIX_SQL = """
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CAST(('0x' || substr(hex(value), 3, 8)) AS UBIGINT)::BIGINT AS schema_id,
+       count(*) AS messages
+FROM change_messages
+WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+GROUP BY ALL
+"""
+
+
 def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
     """Messages per topic, broker day and writer schema id (header only)."""
     m = _messages(spark, base)
@@ -289,6 +311,17 @@ def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+MESSAGE_OFFSET_RANGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM change_messages WHERE topic = 'cdc.public.customers'),
+p AS (SELECT "partition", "offset", min("timestamp") AS t0, max("timestamp") AS t1,
+             max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS nul
+      FROM r GROUP BY ALL)
+SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(t0) AS first_time, max(t1) AS last_time, sum(nul)::BIGINT AS null_values
+FROM p GROUP BY "partition"
+"""
+
+
 def message_offset_range(spark: SparkSession, base: str, ranges: DataFrame | None = None) -> DataFrame:
     """Summary per partition of an offset range of the change topic.
 
@@ -315,6 +348,14 @@ def message_offset_range(spark: SparkSession, base: str, ranges: DataFrame | Non
     )
 
 
+PARTITION_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM change_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+
 def partition_offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Missing offsets within each topic partition.
 
@@ -360,6 +401,13 @@ def heartbeat_gaps(spark: SparkSession, base: str, threshold_minutes: float = 30
     )
 
 
+TOPIC_COMPACTION_SQL = """
+WITH r AS (SELECT DISTINCT * FROM change_messages WHERE topic = 'cdc.public.customers' AND key IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn FROM r)
+SELECT key, value, "partition", "offset", "timestamp" FROM l WHERE rn = 1 AND value IS NOT NULL
+"""
+
+
 def topic_compaction(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep each key's latest record; drop keys whose latest is a tombstone.
 

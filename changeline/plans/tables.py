@@ -39,6 +39,46 @@ def _export(spark: SparkSession, base: str, at: str) -> DataFrame:
     return s.where(F.col("snapshot_at") == F.lit(_ts(at))).distinct()
 
 
+CURRENT_ROWS_SQL = "SELECT * FROM customer_history WHERE is_current"
+
+HISTORY_FULL_SCAN_SQL = "SELECT * FROM customer_history"
+
+FILTER_NAME_CONTAINS_SQL = """
+SELECT id, name, email, valid_from, valid_to, is_current FROM customer_history
+WHERE contains(name, 'Ka')
+"""
+
+ROW_COUNT_SQL = """
+SELECT 'customer_history' AS "table", count(*) AS rows FROM customer_history
+UNION ALL SELECT 'change_messages', count(*) FROM change_messages
+"""
+
+LATEST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY kafka_timestamp DESC, id DESC, valid_from DESC) AS INTEGER) AS rank,
+       id, name, email, valid_from, is_current, kafka_timestamp
+FROM customer_history ORDER BY kafka_timestamp DESC, id DESC, valid_from DESC LIMIT 20
+"""
+
+SNAPSHOT_TO_READ_EVENTS_SQL = """
+SELECT DISTINCT id, 'r' AS op, snapshot_at AS event_time, name, email, phone, created_at, updated_at
+FROM customer_snapshots WHERE snapshot_at = TIMESTAMPTZ '2025-03-01 00:00:17+00'
+"""
+
+SNAPSHOT_DIFF_TO_CHANGES_SQL = """
+WITH o AS (SELECT DISTINCT id, name, email, phone, created_at, updated_at FROM customer_snapshots
+           WHERE snapshot_at = TIMESTAMPTZ '2025-03-01 00:00:17+00'),
+n AS (SELECT DISTINCT id, name, email, phone, created_at, updated_at FROM customer_snapshots
+      WHERE snapshot_at = TIMESTAMPTZ '2025-03-27 06:00:00.219+00')
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op
+FROM o FULL JOIN n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL
+   OR o.name IS DISTINCT FROM n.name OR o.email IS DISTINCT FROM n.email
+   OR o.phone IS DISTINCT FROM n.phone OR o.created_at IS DISTINCT FROM n.created_at
+   OR o.updated_at IS DISTINCT FROM n.updated_at
+"""
+
+
 def current_rows(spark: SparkSession, base: str) -> DataFrame:
     """Live versions of the history table (rows with ``is_current``)."""
     return _history(spark, base).where(F.col("is_current")).select(*STORED_COLUMNS)
@@ -120,7 +160,7 @@ def row_count(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_email_current(spark: SparkSession, base: str, at: str = NEW_EXPORT) -> DataFrame:
     """Live customers whose e-mails collide ignoring case and outer spaces."""
     s = _export(spark, base, at).select("id", "email")
-    s = s.withColumn("email_norm", F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", "")))
+    s = s.withColumn("email_norm", F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", "")))
     g = s.groupBy("email_norm").agg(
         F.array_sort(F.collect_set("id")).alias("ids"),
         F.array_sort(F.collect_set("email")).alias("emails"),
