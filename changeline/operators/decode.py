@@ -120,6 +120,13 @@ def decode_frames(df: DataFrame, catalog: dict[int, str], specs: list[DecodeSpec
     and value cost a single Arrow round trip.  Input rows are kept as they
     are; select the needed columns before calling this.
     """
+    if not df.isStreaming:
+        # Decoding is CPU work in Python: spread a scan that arrives in fewer
+        # splits than there are cores.  Large inputs already have many splits
+        # and are left as they are, so this never shuffles a big log.
+        want = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
     in_schema = df.schema
     extra = []
     for s in specs:

@@ -378,3 +378,39 @@ def reload_gap_report(spark: SparkSession, base: str, window_minutes: int = 60)
         differs = differs | ~F.col(c).eqNullSafe(F.col("r")[c])
     issue = F.when(F.col("r").isNull(), "not_reloaded").when(differs, "changed")
     return j.select("id", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def late_event_report(spark: SparkSession, base: str) -> DataFrame:
+    """Changes that reached the log after a later (higher-``lsn``) change of their key.
+
+    A change is late when the running maximum ``lsn`` of its key, over the
+    changes that arrived before it, exceeds its own.  Only late changes look
+    for the changes that overtook them, and only among the key's changes
+    whose ``lsn`` rank lies between the late change and that running
+    maximum, so no pair of ordinary changes is ever formed.
+    """
+    log = change_log_dedup(spark, base).where(F.col("id").isNotNull())
+    arrival = Window.partitionBy("id").orderBy("kafka_timestamp", "partition", "offset")
+    by_lsn = Window.partitionBy("id").orderBy("lsn")
+    ranked = log.select(
+        "lsn", "id", "operation", "kafka_timestamp", "partition", "offset",
+        F.max("lsn").over(arrival.rowsBetween(Window.unboundedPreceding, -1)).alias("_max_before"),
+        F.row_number().over(by_lsn).alias("_rank"),
+    ).checkpoint()
+    late = ranked.where(F.col("_max_before") > F.col("lsn"))
+    top = ranked.select("id", F.col("lsn").alias("_max_before"), F.col("_rank").alias("_top"))
+    late = late.join(top, ["id", "_max_before"])
+    probe = late.select(
+        "lsn", "id", "operation", "kafka_timestamp", "partition", "offset",
+        F.explode(F.sequence(F.col("_rank") + 1, F.col("_top"))).alias("_rank"),
+    )
+    other = ranked.select(
+        "id", "_rank",
+        F.col("kafka_timestamp").alias("_c_ts"), F.col("partition").alias("_c_p"), F.col("offset").alias("_c_o"),
+    )
+    arrived_before = F.struct("_c_ts", "_c_p", "_c_o") < F.struct("kafka_timestamp", "partition", "offset")
+    pairs = probe.join(other, ["id", "_rank"]).where(arrived_before)
+    return pairs.groupBy("lsn", "id", "operation", "kafka_timestamp").agg(
+        F.count(F.lit(1)).alias("ahead"),
+        ((F.unix_micros(F.first("kafka_timestamp")) - F.unix_micros(F.min("_c_ts"))) / 1000).cast("bigint").alias("delay_ms"),
+    )
