@@ -250,10 +250,15 @@ def email_change_audit(spark: SparkSession, base: str) -> DataFrame:
         F.col("t").alias("changed_at"),
         old.alias("old_email"),
         new.alias("new_email"),
-        (F.lower(F.trim(old)) == F.lower(F.trim(new))).alias("case_only"),
+        (_norm_text(old) == _norm_text(new)).alias("case_only"),
     )
 
 
+def _norm_text(c):
+    """Lower case with leading and trailing white space (any Unicode space) removed."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+
 def _rebuilt(spark, base):
     versions, _ = H.build_history(events(spark, base))
     return versions.checkpoint()

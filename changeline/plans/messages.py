@@ -229,7 +229,8 @@ def decode_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("error").isNull()).alias("successes"),
         F.count_if(F.col("error").isNotNull()).alias("errors"),
     )
-    rate = F.round(F.try_divide(F.col("successes") * 100.0, F.col("total")), 2)
+    # Exact decimal arithmetic, so halves round up as written.
+    rate = F.round(F.try_divide(F.col("successes").cast("decimal(38,0)") * 100, F.col("total")), 2)
     return agg.select("total", "successes", "errors", rate.cast("double").alias("success_rate"))
 
 

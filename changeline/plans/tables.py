@@ -300,11 +300,17 @@ def history_integrity_check(spark: SparkSession, base: str) -> DataFrame:
             )
         ).alias("c"),
     ).select("id", "c.check", "c.offending").where(F.col("offending").isNotNull())
-    distinct_rows = h.distinct().where(~(F.col("valid_to") < F.col("valid_from")) | F.col("valid_to").isNull())
+    # Empty intervals ([a, a)) intersect nothing; inverted ones are excluded.
+    distinct_rows = h.distinct().where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     far = F.lit(dt.datetime(9999, 12, 31, tzinfo=UTC))
     end = F.coalesce(F.col("valid_to"), far)
-    w = Window.partitionBy("id").orderBy("valid_from", end).rowsBetween(Window.unboundedPreceding, -1)
-    ov = distinct_rows.withColumn("_max_end", F.max(end).over(w)).where(F.col("valid_from") < F.col("_max_end"))
+    order = Window.partitionBy("id").orderBy("valid_from", end)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    hit_before = F.max(end).over(before) > F.col("valid_from")
+    hit_after = F.lead("valid_from").over(order) < end
+    ov = distinct_rows.where(F.col("valid_from").isNotNull()).withColumn(
+        "_hit", F.coalesce(hit_before, F.lit(False)) | F.coalesce(hit_after, F.lit(False))
+    ).where(F.col("_hit"))
     overlap = ov.groupBy("id").agg(F.count(F.lit(1)).alias("offending")).select(
         "id", F.lit("overlap").alias("check"), "offending"
     )
