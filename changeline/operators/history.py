@@ -77,7 +77,9 @@ def assign_epoch(df: DataFrame, marks: DataFrame, lsn_col: str = "lsn",
     time of the ``(j+1)``-th mark.
     """
     spark = df.sparkSession
-    n = marks.count()
+    # One job: fetch up to max_inline + 1 marks; count them only when there are more.
+    head = [int(r[0]) for r in marks.select("lsn").limit(max_inline + 1).collect()]
+    n = len(head) if len(head) <= max_inline else marks.count()
     if n == 0:
         empty = spark.createDataFrame([], "epoch bigint, end_t timestamp")
         return df.withColumn("epoch", F.lit(0).cast("bigint")), empty
@@ -85,9 +87,11 @@ def assign_epoch(df: DataFrame, marks: DataFrame, lsn_col: str = "lsn",
         "lsn", "t", (F.row_number().over(Window.orderBy("lsn")) - 1).cast("bigint").alias("epoch")
     )
     ends = ranked.select("epoch", F.col("t").alias("end_t"))
+    if n <= max_broadcast:
+        ends = F.broadcast(ends)
     x = F.col(lsn_col)
     if n <= max_inline:
-        lsns = sorted(int(r[0]) for r in marks.select("lsn").collect())
+        lsns = sorted(head)
         arr = F.array(*[F.lit(v).cast("bigint") for v in lsns])
         return df.withColumn("epoch", F.size(F.filter(arr, lambda m: m < x)).cast("bigint")), ends
     # Range-bucketed as-of join: epoch j covers (L_j, L_{j+1}].
@@ -199,8 +203,9 @@ def mark_versions(keyed: DataFrame, ends: DataFrame) -> DataFrame:
     nxt = F.coalesce(F.lead(F.struct("lsn", "t")).over(w1), F.col("_next_group"))
     kept = kept.withColumn("_next", nxt).drop("_next_group")
     if ends is not None:
-        n_ends = ends.count()
-        e = F.broadcast(ends) if n_ends <= MAX_BROADCAST_ROWS else ends
+        # ``ends`` has one row per truncate mark; a small table was already
+        # counted by ``assign_epoch`` and is marked for broadcast there.
+        e = ends
         kept = kept.join(e, "epoch", "left")
         close = F.when(F.col("_next").isNotNull(), F.col("_next.t")).otherwise(F.col("end_t"))
         kept = kept.withColumn("close_t", close).drop("end_t")

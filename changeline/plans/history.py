@@ -104,12 +104,13 @@ def daily_versions(spark: SparkSession, base: str, path: str | None = None) -> H
         day = start + dt.timedelta(days=n - 1)
         store.apply(ev.where(F.col("_day") == F.lit(day)).drop("_day"), operation="APPLY",
                     info={"day": day.isoformat()})
-        if store.table.latest_version() != n:
+        if store.latest_version() != n:
             # A day without new events still gets its own (empty) version.
             store.table.write_version(
                 store.read(n - 1).limit(0), None, operation="APPLY",
                 metrics={"events": 0, "rows_inserted": 0, "rows_closed": 0}, version=n,
             )
+            store._latest = n
     _DAILY[key] = path
     return store
 
