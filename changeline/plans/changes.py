@@ -12,6 +12,12 @@ from changeline.operators import history as H
 from changeline.operators.envelope import flatten
 from changeline.plans.common import decoded_changes, events
 from changeline.session import new_work_dir
+from changeline.sources.folders import read_current, write_replacing
+
+
+def write_replacing_and_folder(df, folder):
+    write_replacing(df, folder)
+    return folder
 
 UTC = dt.timezone.utc
 
@@ -29,8 +35,7 @@ def history_rebuild_from_log(spark: SparkSession, base: str, out_dir: str | None
     """
     versions, _ = H.build_history(events(spark, base))
     out_dir = out_dir or new_work_dir(spark, "history")
-    versions.select(*H.HISTORY_COLUMNS).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return read_current(spark, write_replacing_and_folder(versions.select(*H.HISTORY_COLUMNS), out_dir))
 
 
 def stage_scd2(spark: SparkSession, base: str, processed_at: str = "2025-04-01 00:00:00") -> DataFrame:
@@ -101,8 +106,7 @@ def change_log_dedup(spark: SparkSession, base: str, out_dir: str | None = None)
         "copies",
     )
     out_dir = out_dir or new_work_dir(spark, "change-log")
-    out.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return read_current(spark, write_replacing_and_folder(out, out_dir))
 
 
 def capture_filter(spark: SparkSession, base: str, include: tuple[str, ...] = ("public.customers",),

@@ -13,6 +13,7 @@ from changeline.operators.incremental import HistoryStore
 from changeline.plans.common import events, prepare
 from changeline.session import new_work_dir
 from changeline.sources import tables
+from changeline.sources.folders import read_current, write_replacing
 from changeline.sources.versioned import VersionedTable
 
 UTC = dt.timezone.utc
@@ -260,5 +261,5 @@ def current_state_upsert(spark: SparkSession, base: str, start_at: str = "2025-0
     merged = start.join(last.select("id"), "id", "left_anti").unionByName(last)
     out = merged.where(~F.col("_deleted")).drop("_deleted")
     path = path or new_work_dir(spark, "state")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    write_replacing(out, path)
+    return read_current(spark, path)

@@ -426,9 +426,12 @@ def topic_compaction(spark: SparkSession, base: str, out_dir: str | None = None)
     )
     if out_dir is None:
         return out
-    (
+    from changeline.sources.folders import current_run, write_replacing
+
+    write_replacing(
         out.select("key", "value", F.lit(CHANGE_TOPIC).alias("topic"), "partition", "offset", "timestamp",
-                   F.lit(0).alias("timestampType"))
-        .write.mode("overwrite").parquet(out_dir)
+                   F.lit(0).alias("timestampType")),
+        out_dir,
     )
-    return spark.read.schema(tables.MESSAGE_SCHEMA).parquet(out_dir).select("key", "value", "partition", "offset", "timestamp")
+    return spark.read.schema(tables.MESSAGE_SCHEMA).parquet(current_run(spark, out_dir)).select(
+        "key", "value", "partition", "offset", "timestamp")
