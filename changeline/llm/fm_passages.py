@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from changeline.llm.passages import Unit, by_shard, covered, piece_texts, saved, shared_pieces, spans_by_document
 from changeline.llm.text import encode, split_words
 
-SHARD_WINDOWS = 500_000
+SHARD_WINDOWS = 100_000
 
 
 class WaveletMatrix:
@@ -120,8 +120,8 @@ def earlier_windows(ids: np.ndarray, begins: np.ndarray, counts: np.ndarray, own
     match covers, or all that contain the symbols that failed.
     """
     lengths = counts + window
-    owner = np.repeat(owners, lengths)
-    index = FmIndex(ids, owner, int(lengths.max()))
+    owners = np.unique(owners, return_inverse=True)[1].astype(np.int32)  # their ranks take less room
+    index = FmIndex(ids, np.repeat(owners, lengths), int(lengths.max()))
     found = np.zeros(len(ids) + 1, np.int64)
     text = np.arange(len(begins))
     low, high = begins + window, begins + window + counts - 1  # ends still open, as exclusive offsets

@@ -75,7 +75,7 @@ def encode(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
 
-def byte_batches(texts: list[bytes], most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def byte_batches(texts: list[bytes], most: int = 1_500_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts that hold about ``most`` bytes together."""
     begin, held = 0, 0
     for i, text in enumerate(texts):
