@@ -155,7 +155,9 @@ def earlier_passages(docs: DataFrame, window: int = 50, gram: int = 16) -> DataF
     """
     unit = Unit(window, gram, True)
     pieces = shared_pieces(docs, unit)
-    same = pieces.groupBy("seed", "piece").agg(F.min(F.struct("doc", "mark", "at", "n")).alias("lead"), F.max("doc").alias("latest"), F.first("varied").alias("varied"))
+    same = saved(pieces.groupBy("seed", "piece").agg(
+        F.min(F.struct("doc", "mark", "at", "n")).alias("lead"), F.first("varied").alias("varied")
+    ), "different-pieces")
     wanted = same.where("varied").select("lead.doc", "lead.mark", "seed", "piece", "lead.at", "lead.n", F.col("lead.doc").alias("owner"))
     bodies = saved(piece_texts(docs, wanted, unit), "piece-texts")
 

@@ -27,7 +27,8 @@ BANDS = 12
 SKETCHES = 2  # per band
 PLACE_BITS = np.uint64(24)
 SMALL = 16  # bucket size up to which all pairs are candidates
-ROUNDS = 4
+TURNS = 2
+LEADERS = 4  # texts of a large bucket that all others meet in the second turn
 
 
 def labelled_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +120,20 @@ def _sketch(docs: DataFrame) -> DataFrame:
 def _candidate_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) to verify of texts that share a bucket.
 
-    Small buckets give all their pairs at once.  In larger ones each text
-    meets one leader: the first document at first, then another in each turn.
+    At first, small buckets give all their pairs, and in larger ones each text
+    meets the first document.  In the second turn each text of a bucket meets
+    ``LEADERS`` others of it.
     """
-    lead = F.struct("doc_id", "key") if turn == 0 else F.struct(F.xxhash64(F.lit(turn), "key"), "key")
-    known = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), F.min(lead)["key"].alias("a"))
-    led = buckets.join(known.where(F.col("n") > (SMALL if turn == 0 else 1)), ["band", "value"]).select("a", F.col("key").alias("b"))
-    if turn == 0:
-        few = buckets.join(known.where(F.col("n").between(2, SMALL)).select("band", "value"), ["band", "value"]).select("band", "value", "key")
-        other = few.withColumnRenamed("key", "b")
-        led = led.unionByName(few.withColumnRenamed("key", "a").join(other, ["band", "value"]).where("a < b").select("a", "b"))
+    key = F.col("key")
+    if turn:
+        leaders = F.array(*[F.min(F.struct(F.xxhash64(F.lit(i), "key"), "key"))["key"] for i in range(LEADERS)])
+    else:
+        leaders = F.array(F.min(F.struct("doc_id", "key"))["key"])
+    known = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), leaders.alias("leaders")).checkpoint()
+    led = buckets.join(known.where(F.col("n") > SMALL), ["band", "value"]).select(F.explode("leaders").alias("a"), key.alias("b"))
+    if not turn:
+        few = buckets.join(known.where(F.col("n") <= SMALL).select("band", "value"), ["band", "value"]).select("band", "value", key.alias("a"))
+        led = led.unionByName(few.join(few.withColumnRenamed("a", "b"), ["band", "value"]).where("a < b").select("a", "b"))
     return led.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -160,8 +165,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     class id is the smallest doc_id of the class, and ``first`` marks that
     document.  If its row is repeated, each copy is marked and ``repeats``
     counts them.  Texts that are null or have no word are classes of their
-    own.  Buckets that hold several classes after a turn are compared again
-    under new leaders.
+    own.  Large buckets that hold several classes after the first turn are
+    compared again under new leaders.
     """
     checkpoint_root(docs.sparkSession)
     rows = _sketch(docs).groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.first("bands").alias("bands"))
@@ -169,25 +174,27 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         "key", "lead.*", "bands"
     ).checkpoint()
     buckets = sketched.select("doc_id", "key", F.posexplode("bands").alias("band", "value"))
-    shared = buckets.groupBy("band", "value").count().where("count > 1").select("band", "value")
+    shared = buckets.groupBy("band", "value").count().where("count > 1").select("band", "value").checkpoint()
     buckets = buckets.join(shared, ["band", "value"]).withColumn("component", F.col("key")).checkpoint()
     own_key = F.unhex(F.md5(F.col("text").cast("binary")))
     texts = docs.where(F.col("text").isNotNull()).select(own_key.alias("key"), "text").join(
         buckets.select("key").distinct(), "key", "left_semi"
     ).dropDuplicates(["key"]).checkpoint()
     links = buckets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    for turn in range(ROUNDS):
+    for turn in range(TURNS):
         links = links.union(_verify(_candidate_pairs(buckets, turn), texts, similarity)).checkpoint()
         member = components(links)
+        if turn == TURNS - 1:
+            break
         labelled = buckets.drop("component").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
             "component", F.coalesce("component", "key")
-        )
+        ).checkpoint()
         mixed = labelled.groupBy("band", "value").agg(
             F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")
-        ).where((F.col("x") != F.col("y")) & (F.col("n") > SMALL))
-        buckets = labelled.join(mixed.select("band", "value"), ["band", "value"]).checkpoint()
-        if buckets.isEmpty():
+        ).where((F.col("x") != F.col("y")) & (F.col("n") > SMALL)).select("band", "value").checkpoint()
+        if mixed.isEmpty():
             break
+        buckets = labelled.join(mixed, ["band", "value"]).checkpoint()
     classes = sketched.select("key", "doc_id", "n").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )

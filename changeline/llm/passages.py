@@ -110,7 +110,8 @@ def shared_pieces(docs: DataFrame, unit: Unit) -> DataFrame:
     rows = docs.where(F.col("text").isNotNull()).select(place(F.col("doc_id")).alias("doc"), F.xxhash64("text").alias("mark"), "text")
     pieces = saved(rows.mapInPandas(scan, "doc long, mark long, seed long, piece long, at int, n int, anchor int"), "pieces")
     seeds = pieces.groupBy("seed").agg(F.count("*").alias("times"), (F.min("piece") != F.max("piece")).alias("varied"))
-    return saved(pieces.join(seeds.where("times > 1").drop("times"), "seed"), "shared-pieces")
+    # Both sides of the join come from files, so that a seed with many pieces can be split.
+    return saved(pieces.join(saved(seeds.where("times > 1").drop("times"), "seeds"), "seed"), "shared-pieces")
 
 
 def piece_texts(docs: DataFrame, pieces: DataFrame, unit: Unit) -> DataFrame:

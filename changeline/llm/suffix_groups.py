@@ -228,9 +228,9 @@ def repeated_strings(docs: DataFrame, window: int = 200, gram: int = 72) -> Data
     """
     unit = Unit(window, gram, False)
     pieces = shared_pieces(docs, unit)
-    same = pieces.groupBy("seed", "piece").agg(
+    same = saved(pieces.groupBy("seed", "piece").agg(
         F.min(F.struct("doc", "mark", "at", "n", "anchor")).alias("lead"), F.count("*").alias("times"), F.first("varied").alias("varied")
-    )
+    ), "different-pieces")
     wanted = same.where("varied").select("lead.doc", "lead.mark", "seed", "piece", "lead.at", "lead.n", "lead.anchor")
     bodies = saved(piece_texts(docs, wanted, unit), "piece-texts")
     found = by_shard(bodies, unit, SHARD_WINDOWS, lambda frame: repeats_of_shard(frame, window), "seed long, piece long, offset int, count int")

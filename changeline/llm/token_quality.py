@@ -29,6 +29,7 @@ MEASURES = ("chars_per_token", "fragment_share", "token_entropy")
 SCRIPTS = {"latin": r"\p{IsLatin}", "cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}", "arabic": r"\p{IsArabic}",
            "hebrew": r"\p{IsHebrew}", "devanagari": r"\p{IsDevanagari}", "han": r"\p{IsHan}",
            "kana": r"[\p{IsHiragana}\p{IsKatakana}]", "hangul": r"\p{IsHangul}"}
+FEW_BANDS = 10_000  # up to so many languages, their bands are sent to every task
 _loaded: dict[int, tuple[tiktoken.Encoding, np.ndarray, np.ndarray]] = {}
 
 
@@ -182,7 +183,9 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 3.0, limits: Mapping[
     banded = docs.select("doc_id", "text", language_or_script(F.col("lang"), F.col("text")).alias("band"))
     failed = (F.col("n_words") < limits["least_words"]) | (100 * F.col("n_repeat_words") > limits["most_repeated"] * F.col("n_words"))
     measured = measure(banded, vocabulary, ("doc_id", "band")).withColumn("base_failed", failed).checkpoint()
-    bands = rejection_bands(measured, width)
+    bands = rejection_bands(measured, width).checkpoint()
+    if bands.count() <= FEW_BANDS:
+        bands = F.broadcast(bands)
     within = F.lit(True)
     for m in MEASURES:
         within &= F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(False))
