@@ -15,7 +15,7 @@ from hashlib import md5
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeline.llm.components import components
@@ -31,6 +31,11 @@ TURNS = 2
 LEADERS = 4  # texts of a large bucket that all others meet in the second turn
 
 
+def _earliest(*columns: str) -> Column:
+    """The row with the smallest doc_id; a null id comes last."""
+    return F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *columns))
+
+
 def labelled_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all occurrence-labelled shingles, and each text's first one.
 
@@ -108,8 +113,8 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 labels, first = labelled_shingles(raw[begin:end])
                 full = np.flatnonzero(np.diff(first))
                 yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].iloc[begin + full].to_numpy(), "key": [md5(raw[begin + i]).digest() for i in full],
-                    "bands": list(sketch_bands(labels, first).view(np.int64)),
+                    "doc_id": frame["doc_id"].iloc[begin + full].to_numpy(), "key": pd.Series([md5(raw[begin + i]).digest() for i in full], dtype=object),
+                    "bands": pd.Series(list(sketch_bands(labels, first).view(np.int64)), dtype=object),
                 })
 
     return docs.where(F.col("text").isNotNull()).select("doc_id", "text").mapInPandas(
@@ -128,7 +133,7 @@ def _candidate_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     if turn:
         leaders = F.array(*[F.min(F.struct(F.xxhash64(F.lit(i), "key"), "key"))["key"] for i in range(LEADERS)])
     else:
-        leaders = F.array(F.min(F.struct("doc_id", "key"))["key"])
+        leaders = F.array(_earliest("key")["key"])
     known = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), leaders.alias("leaders")).checkpoint()
     led = buckets.join(known.where(F.col("n") > SMALL), ["band", "value"]).select(F.explode("leaders").alias("a"), key.alias("b"))
     if not turn:
@@ -162,7 +167,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Documents are in one class if a chain of pairs links them that share
     ``similarity`` of their shingles in order; equal texts always are.  The
-    class id is the smallest doc_id of the class, and ``first`` marks that
+    class id is the smallest doc_id of the class (null only if all are), and ``first`` marks that
     document.  If its row is repeated, each copy is marked and ``repeats``
     counts them.  Texts that are null or have no word are classes of their
     own.  Large buckets that hold several classes after the first turn are
@@ -170,8 +175,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     rows = _sketch(docs).groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.first("bands").alias("bands"))
-    sketched = rows.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("lead"), F.first("bands").alias("bands")).select(
-        "key", "lead.*", "bands"
+    sketched = rows.groupBy("key").agg(_earliest("n").alias("lead"), F.first("bands").alias("bands")).select(
+        "key", "lead.doc_id", "lead.n", "bands"
     ).checkpoint()
     buckets = sketched.select("doc_id", "key", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").count().where("count > 1").select("band", "value").checkpoint()
@@ -198,7 +203,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = sketched.select("key", "doc_id", "n").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
-    lead = classes.groupBy("component").agg(F.min(F.struct("doc_id", "key", "n")).alias("lead"))
+    lead = classes.groupBy("component").agg(_earliest("key", "n").alias("lead"))
     classes = classes.join(lead, "component").select(F.col("key").alias("of"), "lead")
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), own_key.alias("own"))
     alone = F.col("of").isNull()

@@ -109,8 +109,9 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     size, taken = F.col("size"), F.col("taken")
     copies = F.when(size > 0, F.ceil(taken / size)).otherwise(0).cast("int")
     part = taken - (F.col("copy") - 1) * size
-    # The shortest prefix of the text that holds so many words.
-    prefix = F.expr(r"regexp_extract(doc.text, concat('^(?s)(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', cast(part as string), '}'), 0)")
+    # Split at the end of each word, so that the pieces keep the white space.
+    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    prefix = F.array_join(F.slice(pieces, F.lit(1), F.col("part").cast("int")), "")
     rows = (
         mixed.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .withColumn("part", part)

@@ -133,7 +133,9 @@ def fit_lexicon(
     n_bad, n_good = (F.sum(F.when(F.col("toxic") == v, F.col("n")).otherwise(0)) + 0.5 for v in (True, False))
     counted = rows.mapInPandas(count, "pattern string, toxic boolean, n long").groupBy("pattern").agg(n_bad.alias("a"), n_good.alias("b"))
     weight = F.log(F.col("a") / bad) - F.log(F.col("b") / good)
-    certain = F.col("weight") / F.sqrt(1 / F.col("a") + 1 / F.col("b"))
+    # How many deviations apart the shares of toxic and harmless texts with the pattern are.
+    both = (F.col("a") + F.col("b")) / (bad + good)
+    certain = (F.col("a") / bad - F.col("b") / good) / F.sqrt(both * (1 - both) * (1 / bad + 1 / good))
     chosen = (
         counted.withColumn("weight", weight).withColumn("certain", certain)
         .where((F.col("a") > least) & (F.col("weight") > 1) & (F.col("certain") > 4))

@@ -78,5 +78,6 @@ def check_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     clear = F.struct(F.lit(False).alias("blocked"), F.lit(None).cast("string").alias("pattern"),
                      F.lit(None).cast("string").alias("list"), F.array().cast("array<string>").alias("lists"))
     found = found.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_at"), verdict.alias("verdict"))
-    joined = captures.join(found, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left")
-    return joined.withColumn("listed", F.coalesce("verdict", clear)).drop("_url", "_at", "verdict")
+    joined = captures.join(found, (captures["url"] == found["_url"]) & (captures["fetched_at"] == found["_at"]), "left")
+    own = [captures[f"`{c}`"] for c in captures.columns if c != "listed"]
+    return joined.select(*own, F.coalesce(found["verdict"], clear).alias("listed"))
