@@ -44,6 +44,7 @@ MAX_INLINE_MARKS = 256
 MAX_BROADCAST_ROWS = 1_000_000
 
 LONG_MIN = -(1 << 63)
+MAX_SPLITS = 1000  # ranges of one hot key
 
 HISTORY_COLUMNS = [
     "id",
@@ -138,14 +139,14 @@ def assign_split(df: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
                  max_hot: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``split``: 0 for ordinary keys, an ``lsn`` range number for hot keys.
 
-    Hot keys are those with more than ``split_rows`` events.  Their count is
+    The ranges are cut at approximate quantiles of the key's ``lsn``, so they
+    hold about equally many events, whatever bursts or rows without a true
+    ``lsn`` the key has.  Hot keys are those with more than ``split_rows`` events.  Their count is
     at most ``rows / split_rows``; ``split_rows`` is raised until the hot-key
     table fits the broadcast bound, so the lookup is a broadcast hash join
     and the skewed key is never shuffled to one task.
     """
-    stats = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("lsn").alias("_lo"), F.max("lsn").alias("_hi")
-    )
+    stats = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
     hot = stats.where(F.col("_n") > split_rows)
     n_hot = hot.count()
     while n_hot > max_hot:
@@ -154,15 +155,15 @@ def assign_split(df: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
         n_hot = hot.count()
     if n_hot == 0:
         return df.withColumn("split", F.lit(0).cast("bigint"))
-    hot = hot.select(
-        "id", "_lo", "_hi", F.ceil(F.col("_n") / F.lit(split_rows)).cast("bigint").alias("_k")
-    )
-    width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0) / F.col("_k")
-    raw = F.floor((F.col("lsn").cast("double") - F.col("_lo").cast("double")) / width).cast("bigint")
-    split = F.when(F.col("_k").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.col("_k") - 1)
-    )
-    return df.join(F.broadcast(hot), "id", "left").withColumn("split", split).drop("_lo", "_hi", "_k")
+    pieces = min(MAX_SPLITS, -(-hot.agg(F.max("_n")).first()[0] // split_rows))
+    shares = [i / pieces for i in range(1, pieces)]
+    bounds = df.join(F.broadcast(hot.select("id")), "id").groupBy("id").agg(
+        F.percentile_approx("lsn", shares, 10 * pieces).alias("_bounds")
+    ) if shares else hot.select("id", F.array().cast("array<bigint>").alias("_bounds"))
+    split = F.size(F.filter("_bounds", lambda b: b < F.col("lsn"))).cast("bigint")
+    return df.join(F.broadcast(bounds), "id", "left").withColumn(
+        "split", F.when(F.col("_bounds").isNull(), F.lit(0).cast("bigint")).otherwise(split)
+    ).drop("_bounds")
 
 
 def _opens(op: Column, prev: Column) -> Column:

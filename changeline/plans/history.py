@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeline.operators import history as H
@@ -81,30 +81,41 @@ def scd2_bootstrap(spark: SparkSession, base: str, before: str = "2025-03-02 00:
 
 # -- daily versions -----------------------------------------------------------
 
-_DAILY: dict[tuple[str, str], str] = {}
+_DAILY: dict[tuple, str] = {}
 
 
-def daily_versions(spark: SparkSession, base: str, path: str | None = None) -> HistoryStore:
+def _content_mark(*frames: DataFrame) -> tuple:
+    """Row count and hash sum of each table, which change with its content."""
+    marks = []
+    for df in frames:
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        marks.append(tuple(row))
+    return tuple(marks)
+
+
+def daily_versions(spark: SparkSession, base: str, path: str | None = None,
+                   first_day: dt.date = dt.date(2025, 3, 1), days: int = 31) -> HistoryStore:
     """Version 0 is the stored history; version N adds the events of day N.
 
-    Day N holds the events whose connector time falls on the N-th day of the
-    log's first month.  Built once per session and location, then reused.
+    An event's day is the UTC date of its connector time.  Events before
+    ``first_day`` count as the first day's, and those after the last day or
+    without a time as the last day's, so the last version holds all of them.
+    The versions are built once per session for tables of the same content.
     """
-    key = (spark.sparkContext.applicationId, base)
+    target = _target(spark, base)
+    key = (spark.sparkContext.applicationId, base, first_day, days,
+           _content_mark(tables.read_messages(spark, base), tables.read_history(spark, base)))
     if path is None and key in _DAILY:
-        return HistoryStore(spark, _DAILY[key], base=_target(spark, base))
+        return HistoryStore(spark, _DAILY[key], base=target)
     path = path or new_work_dir(spark, "daily")
-    store = HistoryStore(spark, path, base=_target(spark, base))
+    store = HistoryStore(spark, path, base=target)
     store.initialise()
-    ev = events(spark, base).withColumn("_day", F.to_date("t"))
-    first = ev.agg(F.min("_day").alias("d")).first()["d"]
-    start = first.replace(day=1)
-    next_month = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    n_days = (next_month - start).days
-    for n in range(1, n_days + 1):
-        day = start + dt.timedelta(days=n - 1)
-        store.apply(ev.where(F.col("_day") == F.lit(day)).drop("_day"), operation="APPLY",
-                    info={"day": day.isoformat()})
+    day = F.datediff(F.to_date("t"), F.lit(first_day)) + 1
+    number = F.greatest(F.lit(1), F.least(F.lit(days), F.coalesce(day, F.lit(days))))
+    ev = events(spark, base).withColumn("_day", number).checkpoint()
+    for n in range(1, days + 1):
+        store.apply(ev.where(F.col("_day") == n).drop("_day"), operation="APPLY",
+                    info={"day": (first_day + dt.timedelta(days=n - 1)).isoformat()})
         if store.latest_version() != n:
             # A day without new events still gets its own (empty) version.
             store.table.write_version(
@@ -169,12 +180,15 @@ def scd2_incremental_replay(spark: SparkSession, base: str, batch_rows: int = 50
 
     prepare(spark)
     m = tables.read_messages(spark, base)
-    # A contiguous arrival index needs a global order; zipWithIndex assigns
-    # it after a distributed sort without collecting anything.
-    ordered = m.orderBy("timestamp", "partition", "offset")
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] // batch_rows)).toDF(
-        m.columns + ["_batch"]
-    ).checkpoint()
+    # A contiguous arrival index: after a range sort, the place within each
+    # part plus the rows in all parts before it.
+    ordered = m.orderBy("timestamp", "partition", "offset").withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(part.alias("_part")).count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    indexed = ordered.withColumn("_part", part).join(F.broadcast(parts.drop("count")), "_part").withColumn(
+        "_batch", F.floor((F.col("_before") + place) / batch_rows)
+    ).drop("_at", "_part", "_before").checkpoint()
     n_batches = indexed.agg(F.max("_batch")).first()[0]
     cat = catalog(spark, base)
     store = HistoryStore(spark, path or new_work_dir(spark, "replay"))

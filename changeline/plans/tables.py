@@ -322,20 +322,21 @@ def history_integrity_check(spark: SparkSession, base: str) -> DataFrame:
 def history_repair(spark: SparkSession, base: str) -> DataFrame:
     """A well-formed rewrite of the history table.
 
-    Copies and delete markers are dropped, inverted intervals are dropped,
-    and each key's remaining versions are chained in ``valid_from`` order:
-    a version ends no later than the next one starts, and only the last
-    version of a key may stay current.
+    Copies are dropped, and each key's versions are chained by ``valid_from``:
+    a version ends no later than the next one starts, and only the last one
+    may stay current.  A delete marker ends the version before it and then
+    goes, so a deleted customer stays deleted.  A version whose end lies
+    before its start ends where the next one starts; the last one of a key
+    has no end to take, so it goes.
     """
     h = _history(spark, base).select(*STORED_COLUMNS).distinct()
-    h = h.where((F.col("operation").isNull() | (F.col("operation") != "d")))
-    h = h.where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
-    w = Window.partitionBy("id").orderBy("valid_from", F.col("valid_to").asc_nulls_last(), "kafka_timestamp")
-    nxt = F.lead("valid_from").over(w)
-    h = h.withColumn("_next", nxt)
-    # Versions starting at the same instant as the next one carry no time.
-    h = h.where(F.col("_next").isNull() | (F.col("_next") > F.col("valid_from")))
+    marker = F.coalesce(F.col("operation") == "d", F.lit(False))
+    w = Window.partitionBy("id").orderBy("valid_from", marker, F.col("valid_to").asc_nulls_last(), "kafka_timestamp")
     h = h.withColumn("_next", F.lead("valid_from").over(w))
+    # Versions starting at the same instant as the next one carry no time.
+    h = h.where(~marker & (F.col("_next").isNull() | (F.col("_next") > F.col("valid_from"))))
+    inverted = F.coalesce(F.col("valid_to") < F.col("valid_from"), F.lit(False))
+    h = h.where(~inverted | F.col("_next").isNotNull()).withColumn("valid_to", F.when(~inverted, F.col("valid_to")))
     vt = F.when(
         F.col("_next").isNotNull(),
         F.when(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_next")), F.col("_next")).otherwise(F.col("valid_to")),

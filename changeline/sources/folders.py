@@ -11,12 +11,27 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEAD = "_head"
 
 
+def read_if_written(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data in a folder, or None if nothing was written there yet.
+
+    Any other failure to read is raised.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_run(folder: str) -> str:
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     return f"{folder.rstrip('/')}/run-{stamp}"
@@ -31,13 +46,8 @@ def publish(spark: SparkSession, folder: str, run: str) -> None:
 
 
 def current_run(spark: SparkSession, folder: str) -> str | None:
-    try:
-        heads = (
-            spark.read.schema("run string")
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{folder.rstrip('/')}/{HEAD}")
-        )
-    except Exception:
+    heads = read_if_written(spark, f"{folder.rstrip('/')}/{HEAD}", "run string")
+    if heads is None:
         return None
     row = heads.agg(F.max("run").alias("r")).first()
     return None if row is None else row["r"]
