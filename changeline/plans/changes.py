@@ -390,36 +390,46 @@ def reload_gap_report(spark: SparkSession, base: str, window_minutes: int = 60)
 
 
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
-    """Changes that reached the log after a later (higher-``lsn``) change of their key.
+    """Changes that reached the log after a later (higher-``lsn``) change of their key."""
+    return count_overtaking(change_log_dedup(spark, base).where(F.col("id").isNotNull()))
 
-    A change is late when the running maximum ``lsn`` of its key, over the
-    changes that arrived before it, exceeds its own.  Only late changes look
-    for the changes that overtook them, and only among the key's changes
-    whose ``lsn`` rank lies between the late change and that running
-    maximum, so no pair of ordinary changes is ever formed.
+
+def count_overtaking(log: DataFrame) -> DataFrame:
+    """Late changes with the number of changes that overtook them, and the delay.
+
+    In arrival order, a key's changes fall into runs that no change leaves:
+    all before a run have a lower ``lsn`` and all after it a higher one.  Only
+    runs of several changes hold late ones.  Within a run, changes are
+    numbered by ``lsn``.  Of two numbers, the higher has a 1 and the lower a 0
+    at the first binary digit in which they differ, so for each digit a
+    running count over changes that agree in all digits before it finds those
+    that overtook: n log n rows for a run of n changes, and no pairs.
     """
-    log = change_log_dedup(spark, base).where(F.col("id").isNotNull())
-    arrival = Window.partitionBy("id").orderBy("kafka_timestamp", "partition", "offset")
-    by_lsn = Window.partitionBy("id").orderBy("lsn")
-    ranked = log.select(
-        "lsn", "id", "operation", "kafka_timestamp", "partition", "offset",
-        F.max("lsn").over(arrival.rowsBetween(Window.unboundedPreceding, -1)).alias("_max_before"),
-        F.row_number().over(by_lsn).alias("_rank"),
-    ).checkpoint()
-    late = ranked.where(F.col("_max_before") > F.col("lsn"))
-    top = ranked.select("id", F.col("lsn").alias("_max_before"), F.col("_rank").alias("_top"))
-    late = late.join(top, ["id", "_max_before"])
-    probe = late.select(
-        "lsn", "id", "operation", "kafka_timestamp", "partition", "offset",
-        F.explode(F.sequence(F.col("_rank") + 1, F.col("_top"))).alias("_rank"),
-    )
-    other = ranked.select(
-        "id", "_rank",
-        F.col("kafka_timestamp").alias("_c_ts"), F.col("partition").alias("_c_p"), F.col("offset").alias("_c_o"),
+    place = ["kafka_timestamp", "partition", "offset"]
+    arrival = Window.partitionBy("id").orderBy(*place)
+    backwards = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in place])
+    before, so_far = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, 0)
+    joined = F.max("lsn").over(arrival.rowsBetween(*before)) > F.col("_least")
+    run = ["id", "_run"]
+    by_lsn = Window.partitionBy(*run).orderBy("lsn")
+    higher = Window.partitionBy(*run).orderBy(F.col("lsn").desc()).rowsBetween(*before)
+    runs = (
+        log.select("lsn", "id", "operation", *place)
+        .withColumn("_least", F.min("lsn").over(backwards.rowsBetween(*so_far)))
+        .withColumn("_starts", F.when(joined, 0).otherwise(1))
+        .withColumn("_run", F.sum("_starts").over(arrival.rowsBetween(*so_far)))
+        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*run)))
+        .where("_size > 1")
+        .withColumn("_number", F.row_number().over(by_lsn) - 1)
+        .withColumn("_first", F.min("kafka_timestamp").over(higher))
     )
-    arrived_before = F.struct("_c_ts", "_c_p", "_c_o") < F.struct("kafka_timestamp", "partition", "offset")
-    pairs = probe.join(other, ["id", "_rank"]).where(arrived_before)
-    return pairs.groupBy("lsn", "id", "operation", "kafka_timestamp").agg(
-        F.count(F.lit(1)).alias("ahead"),
-        ((F.unix_micros(F.first("kafka_timestamp")) - F.unix_micros(F.min("_c_ts"))) / 1000).cast("bigint").alias("delay_ms"),
+    digits = runs.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("_size") - 1)) - 1)))
+    alike = Window.partitionBy(*run, "_digit", F.expr("shiftright(_number, _digit + 1)")).orderBy(*place)
+    one = F.expr("shiftright(_number, _digit) & 1")
+    counted = digits.withColumn("_one", one).withColumn("_passed", F.sum("_one").over(alike.rowsBetween(*before)))
+    delay = (F.unix_micros("kafka_timestamp") - F.unix_micros(F.first("_first"))) / 1000
+    return (
+        counted.where("_one = 0 and _passed > 0")
+        .groupBy("lsn", "id", "operation", "kafka_timestamp")
+        .agg(F.sum("_passed").alias("ahead"), delay.cast("bigint").alias("delay_ms"))
     )

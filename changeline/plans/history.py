@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeline.operators import history as H
 from changeline.operators import steps
+from changeline.operators.current_state import live_rows, merge_changes, state_of
 from changeline.operators.incremental import HistoryStore
 from changeline.plans.common import events, prepare
 from changeline.session import new_work_dir
@@ -237,43 +238,10 @@ def current_state_upsert(spark: SparkSession, base: str, start_at: str = "2025-0
                          path: str | None = None) -> DataFrame:
     """One row per live customer after merging the whole log into the start export.
 
-    The last event per key wins (``max_by`` on ``lsn``): ``c``/``r``/``u``
-    write its row, ``d`` removes it; a truncate removes every row written
-    before it.  The merged state is written as a table and read back.
+    The merged state is written as a table and read back.
     """
-    from changeline.functions.frames import micros_to_timestamp
-
     prepare(spark)
-    ev = events(spark, base)
-    start = (
-        tables.read_snapshots(spark, base)
-        .where(F.col("snapshot_at") == F.lit(_ts(start_at)))
-        .distinct()
-        .select("id", "name", "email", "phone", "created_at", "updated_at",
-                F.lit(None).cast("bigint").alias("last_lsn"), F.lit(None).cast("timestamp").alias("last_change"),
-                F.lit(False).alias("_deleted"))
-    )
-    t = ev.where(F.col("op") == "t").agg(F.max("lsn").alias("m")).first()["m"]
-    a = F.col("after")
-    changes = ev.where(F.col("op").isin("c", "r", "u", "d") & F.col("id").isNotNull())
-    last = changes.groupBy("id").agg(F.max_by(F.struct("lsn", "op", "t", "after"), F.col("lsn")).alias("e"))
-    last = last.select(
-        "id",
-        F.col("e.after.name").alias("name"),
-        F.col("e.after.email").alias("email"),
-        F.col("e.after.phone").alias("phone"),
-        micros_to_timestamp(F.col("e.after.created_at")).alias("created_at"),
-        micros_to_timestamp(F.col("e.after.updated_at")).alias("updated_at"),
-        F.col("e.lsn").alias("last_lsn"),
-        F.col("e.t").alias("last_change"),
-        (F.col("e.op") == "d").alias("_deleted"),
-    )
-    if t is not None:
-        # Rows written before the last truncate were removed by it.
-        last = last.where(F.col("last_lsn") > F.lit(t))
-        start = start.limit(0)
-    merged = start.join(last.select("id"), "id", "left_anti").unionByName(last)
-    out = merged.where(~F.col("_deleted")).drop("_deleted")
+    start = tables.read_snapshots(spark, base).where(F.col("snapshot_at") == F.lit(_ts(start_at)))
     path = path or new_work_dir(spark, "state")
-    write_replacing(out, path)
+    write_replacing(live_rows(merge_changes(state_of(start), events(spark, base))), path)
     return read_current(spark, path)

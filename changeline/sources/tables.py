@@ -68,9 +68,14 @@ def bounded_messages(messages: DataFrame, ranges: DataFrame, topic: str = CHANGE
     )
 
 
-def stream_messages(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log as a stream (file source over the log's folder)."""
+def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages as a stream of the Parquet files in a folder, or of a single file.
+
+    The last name stands in braces, as a pattern that matches only itself:
+    Spark takes a plain path for a folder.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, "change_messages"))
+    folder, name = path.rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}")
