@@ -2,8 +2,8 @@
 
 The schema catalog (schema id -> Avro schema text) is small and bounded: it is
 checked for size, collected once on the driver and shipped with the task
-closure.  Each task compiles one reader per schema id it meets and decodes a
-whole Arrow batch at a time inside ``mapInArrow``; header checks, flattening
+closure.  Each task decodes an Arrow batch at a time inside ``mapInArrow``, all
+messages of one schema together; header checks, flattening
 and the error policies stay in JVM expressions around that step.
 
 Error classes, checked in this order:
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from changeline.functions import avro
+from changeline.functions.avro_columns import Bodies, NeedsRows, gather
 
 TOO_SHORT = "too_short"
 BAD_MAGIC = "bad_magic"
@@ -100,6 +102,73 @@ def _converter(dtype: T.DataType):
     raise TypeError(f"unsupported decode target type {dtype.simpleString()}")
 
 
+class _FrameDecoder:
+    """Decodes columns of framed messages into one shape, within a task."""
+
+    def __init__(self, schemas: dict[int, str], shape: T.DataType):
+        self.schemas, self.convert, self.type = schemas, _converter(shape), to_arrow_type(shape)
+        self.parsed: dict[int, tuple] = {}
+
+    def _schema(self, sid: int):
+        """Parsed schema and row reader, or None if the catalog lacks the id."""
+        if sid not in self.parsed:
+            node = avro.parse_schema(self.schemas[sid]) if sid in self.schemas else None
+            self.parsed[sid] = None if node is None else (node, avro.compile_reader(node))
+        return self.parsed[sid]
+
+    def decode(self, frames: pa.Array) -> list[pa.Array]:
+        """Schema ids, error classes and data of a column of messages.
+
+        Messages of one schema are decoded together; only those that this
+        can't do, or finds damaged, are read one by one.
+        """
+        n = len(frames)
+        frames = frames.cast(pa.large_binary())
+        _, offsets, data = frames.buffers()
+        ends = np.frombuffer(offsets, np.int64)[frames.offset : frames.offset + n + 1] if n else np.zeros(1, np.int64)
+        data = np.frombuffer(data or b"", np.uint8)
+        start, end = ends[:-1], ends[1:]
+        size = np.where(frames.is_valid().to_numpy(zero_copy_only=False), end - start, 0)
+        error = np.full(n, -1)
+        error[(size > 0) & (size < 5)] = ERROR_CLASSES.index(TOO_SHORT)
+        framed = np.flatnonzero(size >= 5)
+        magic = data[start[framed]] == 0
+        error[framed[~magic]] = ERROR_CLASSES.index(BAD_MAGIC)
+        framed = framed[magic]
+        sids = np.full(n, -1)
+        sids[framed] = sum(data[start[framed] + 1 + i].astype(np.int64) << (24 - 8 * i) for i in range(4))
+
+        parts, source, total = [], np.full(n, -1), 0
+        for sid in np.unique(sids[framed]).tolist():
+            rows = np.flatnonzero(sids == sid)
+            schema = self._schema(sid)
+            if schema is None:
+                error[rows] = ERROR_CLASSES.index(UNKNOWN_SCHEMA)
+                continue
+            node, reader = schema
+            bodies = Bodies(data, start[rows] + 5, end[rows])
+            try:
+                parts.append(bodies.decode(node, self.type))
+                source[rows] = np.arange(total, total + len(rows))
+                total += len(rows)
+                rows = rows[bodies.odd]
+            except NeedsRows:
+                pass
+            if len(rows):
+                values = []
+                for row in rows:
+                    try:
+                        values.append(self.convert(avro.decode_datum(reader, data[start[row] + 5 : end[row]].tobytes())))
+                    except avro.AvroError:
+                        values.append(None)
+                        error[row] = ERROR_CLASSES.index(BAD_BODY)
+                parts.append(pa.array(values, type=self.type))
+                source[rows] = np.arange(total, total + len(rows))
+                total += len(rows)
+        names = pa.array(ERROR_CLASSES, pa.string())
+        return [pa.array(sids, mask=sids < 0), names.take(pa.array(error, mask=error < 0)), gather(parts, source, self.type)]
+
+
 @dataclass(frozen=True)
 class DecodeSpec:
     """Decode one binary column into ``shape``.
@@ -120,13 +189,6 @@ def decode_frames(df: DataFrame, catalog: dict[int, str], specs: list[DecodeSpec
     and value cost a single Arrow round trip.  Input rows are kept as they
     are; select the needed columns before calling this.
     """
-    if not df.isStreaming:
-        # Decoding is CPU work in Python: spread a scan that arrives in fewer
-        # splits than there are cores.  Large inputs already have many splits
-        # and are left as they are, so this never shuffles a big log.
-        want = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
     in_schema = df.schema
     extra = []
     for s in specs:
@@ -141,58 +203,16 @@ def decode_frames(df: DataFrame, catalog: dict[int, str], specs: list[DecodeSpec
     schemas = dict(catalog)
 
     def run(batches):
-        convs = [_converter(shape) for shape in shapes]
-        arrow_types = [to_arrow_type(shape) for shape in shapes]
-        readers: dict[int, object] = {}
-
-        def reader_for(sid):
-            r = readers.get(sid)
-            if r is None and sid in schemas:
-                r = avro.compile_reader(avro.parse_schema(schemas[sid]))
-                readers[sid] = r
-            return r
-
+        decoders = [_FrameDecoder(schemas, shape) for shape in shapes]
         for batch in batches:
             arrays = list(batch.columns)
-            for pos, conv, atype in zip(positions, convs, arrow_types):
-                values = batch.column(pos).to_pylist()
-                sids, errors, data = [], [], []
-                for v in values:
-                    sid = err = out = None
-                    if v:
-                        if len(v) < 5:
-                            err = TOO_SHORT
-                        elif v[0] != 0:
-                            err = BAD_MAGIC
-                        else:
-                            sid = int.from_bytes(v[1:5], "big")
-                            reader = reader_for(sid)
-                            if reader is None:
-                                err = UNKNOWN_SCHEMA
-                            else:
-                                try:
-                                    out = conv(avro.decode_datum(reader, v[5:]))
-                                except avro.AvroError:
-                                    err = BAD_BODY
-                    sids.append(sid)
-                    errors.append(err)
-                    data.append(out)
-                arrays += [
-                    pa.array(sids, type=pa.int64()),
-                    pa.array(errors, type=pa.string()),
-                    pa.array(data, type=atype),
-                ]
+            for pos, decoder in zip(positions, decoders):
+                arrays += decoder.decode(batch.column(pos))
             yield pa.RecordBatch.from_arrays(arrays, names=out_schema.fieldNames())
 
     return df.mapInArrow(run, out_schema)
 
 
-def decode_column(
-    df: DataFrame, column: str, catalog: dict[int, str], shape: T.DataType, prefix: str = ""
-) -> DataFrame:
-    return decode_frames(df, catalog, [DecodeSpec(column, shape, prefix)])
-
-
 # ---------------------------------------------------------------------------
 # Error policies
 # ---------------------------------------------------------------------------

@@ -1,12 +1,16 @@
 import json
+import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeline.functions import frames
+from changeline.functions import avro, frames
 from changeline.operators import decode, envelope
 from changeline.operators.decode import DecodeSpec, decode_frames
 from changeline.plans import messages, tables
 from changeline.plans.common import catalog
+from changeline.sources.tables import read_messages
 from conftest import data_dir
 
 
@@ -73,3 +77,35 @@ def test_decode_map_and_expand(spark):
     assert set(after) >= {"id", "name", "email", "created_at", "updated_at"}
     hb = messages.expand_map(spark, base).where("topic = '__heartbeat.cdc'").first()
     assert hb.op is None and hb.ts_ms.isdigit()
+
+
+def test_damaged_messages_decode_as_they_do_one_by_one(spark):
+    base = data_dir("sf0.001")
+    schemas = catalog(spark, base)
+    rng = random.Random(3)
+    frames = [None, b"", b"\0"]
+    for (value,) in read_messages(spark, base).select("value").collect():
+        frame = bytearray(value or b"")
+        frames.append(bytes(frame))
+        if frame:  # damage made up for this test: a changed byte, a cut or bytes too many
+            changed = bytearray(frame)
+            changed[rng.randrange(len(frame))] = rng.randrange(256)
+            frames += [bytes(changed), bytes(frame[: rng.randrange(len(frame))]), bytes(frame) + b"\xff" * rng.randrange(1, 12)]
+
+    def alone(frame, convert):
+        try:
+            schema = avro.parse_schema(schemas[int.from_bytes(frame[1:5], "big")])
+            return convert(avro.decode_datum(avro.compile_reader(schema), frame[5:]))
+        except avro.AvroError:
+            return decode.BAD_BODY
+
+    for shape in (envelope.ENVELOPE_SHAPE, envelope.KEY_SHAPE, decode.MAP_OF_TEXT, T.StructType([])):
+        sids, errors, data = (a.to_pylist() for a in decode._FrameDecoder(schemas, shape).decode(pa.array(frames, pa.binary())))
+        convert = decode._converter(shape)
+        for frame, sid, error, found in zip(frames, sids, errors, data, strict=True):
+            if not frame:
+                assert (sid, error, found) == (None, None, None)
+            elif error in (None, decode.BAD_BODY):
+                assert (error or found) == alone(frame, convert)
+            else:
+                assert found is None and (len(frame) < 5 or frame[0] != 0 or sid not in schemas)
