@@ -27,8 +27,8 @@ BANDS = 12
 SKETCHES = 2  # per band
 PLACE_BITS = np.uint64(24)
 SMALL = 16  # bucket size up to which all pairs are candidates
-TURNS = 2
-LEADERS = 4  # texts of a large bucket that all others meet in the second turn
+BLOCK, BLOCK_BYTES = 512, 4_000_000  # texts of a large bucket that are compared together
+WIDTH = 8192  # shingles compared at a time
 
 
 def _earliest(*columns: str) -> Column:
@@ -104,7 +104,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, bands) for every text with a word; equal texts have equal keys."""
+    """(doc_id, key, size, bands) for every text with a word; equal texts have equal keys."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -114,32 +114,108 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 full = np.flatnonzero(np.diff(first))
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[begin + full].to_numpy(), "key": pd.Series([md5(raw[begin + i]).digest() for i in full], dtype=object),
+                    "size": [len(raw[begin + i]) for i in full],
                     "bands": pd.Series(list(sketch_bands(labels, first).view(np.int64)), dtype=object),
                 })
 
     return docs.where(F.col("text").isNotNull()).select("doc_id", "text").mapInPandas(
-        scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key binary, bands array<long>"
+        scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key binary, size long, bands array<long>"
     )
 
 
-def _candidate_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) to verify of texts that share a bucket.
+def _candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) to verify first of texts that share a bucket.
 
-    At first, small buckets give all their pairs, and in larger ones each text
-    meets the first document.  In the second turn each text of a bucket meets
-    ``LEADERS`` others of it.
+    Small buckets give all their pairs; in larger ones each text meets the
+    first document.
     """
     key = F.col("key")
-    if turn:
-        leaders = F.array(*[F.min(F.struct(F.xxhash64(F.lit(i), "key"), "key"))["key"] for i in range(LEADERS)])
-    else:
-        leaders = F.array(_earliest("key")["key"])
-    known = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), leaders.alias("leaders")).checkpoint()
-    led = buckets.join(known.where(F.col("n") > SMALL), ["band", "value"]).select(F.explode("leaders").alias("a"), key.alias("b"))
-    if not turn:
-        few = buckets.join(known.where(F.col("n") <= SMALL).select("band", "value"), ["band", "value"]).select("band", "value", key.alias("a"))
-        led = led.unionByName(few.join(few.withColumnRenamed("a", "b"), ["band", "value"]).where("a < b").select("a", "b"))
-    return led.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    known = buckets.groupBy("band", "value").agg(F.count("*").alias("n"), _earliest("key")["key"].alias("a")).checkpoint()
+    led = buckets.join(known.where(F.col("n") > SMALL), ["band", "value"]).select("a", key.alias("b"))
+    few = buckets.join(known.where(F.col("n") <= SMALL).select("band", "value"), ["band", "value"]).select("band", "value", key.alias("a"))
+    pairs = few.join(few.withColumnRenamed("a", "b"), ["band", "value"]).where("a < b").select("a", "b")
+    return led.unionByName(pairs).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def shared_labels(labels: np.ndarray, first: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many labelled shingles each text of ``rows`` shares with each of ``columns``."""
+    _, label = np.unique(labels, return_inverse=True)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    sides = []
+    for of in (rows, columns):
+        place = np.full(len(first) - 1, -1)
+        place[of] = np.arange(len(of))
+        mine = place[text] >= 0
+        sides.append((place[text[mine]], label[mine], len(of)))
+    both = np.intersect1d(sides[0][1], sides[1][1])
+    out = np.zeros((len(rows), len(columns)), np.float32)
+    for begin in range(0, len(both), WIDTH):
+        some = both[begin : begin + WIDTH]
+        flags = []
+        for place, own, n in sides:
+            at = np.minimum(np.searchsorted(some, own), len(some) - 1)
+            hit = some[at] == own
+            flags.append(np.zeros((n, len(some)), np.float32))
+            flags[-1][place[hit], at[hit]] = 1
+        out += flags[0] @ flags[1].T
+    return out
+
+
+def links_between(frame: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links (a, b) that join the components of a block's texts.
+
+    Texts that ask are compared with all that don't, unless they are in one
+    component already or came into one by an earlier link.
+    """
+    labels, first = labelled_shingles([encode(t) for t in frame["text"]])
+    asks = frame["asks"].to_numpy(bool)
+    rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
+    _, component = np.unique(frame["component"].to_numpy(), return_inverse=True)
+    size = np.diff(first)
+    shared = shared_labels(labels, first, rows, columns)
+    share = shared / (size[rows][:, None] + size[columns] - shared)
+    i, j = np.nonzero((share >= least - 1e-6) & (component[rows][:, None] != component[columns]))
+    found = []
+    for k in np.argsort(-share[i, j], kind="stable"):
+        a, b = rows[i[k]], columns[j[k]]
+        if component[a] != component[b] and aligned_similarity(labels[first[a] : first[a + 1]], labels[first[b] : first[b + 1]], least) >= least:
+            component[component == component[b]] = component[a]
+            found.append((a, b))
+    at = np.array(found, int).reshape(-1, 2)
+    keys = frame["key"].to_numpy()
+    return pd.DataFrame({"a": keys[at[:, 0]], "b": keys[at[:, 1]]})
+
+
+def _missing_links(buckets: DataFrame, member: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links that join the components which large buckets still hold.
+
+    All texts outside a bucket's largest component are compared with the
+    whole bucket, in blocks of bounded size, so no link between components is
+    missed.  Only links that join two components are returned.
+    """
+    labelled = buckets.select("band", "value", "key", "size").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key")
+    )
+    parts = labelled.groupBy("band", "value", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    most = F.col("most.n"), F.col("most.size")
+    known = parts.groupBy("band", "value").agg(
+        F.max(F.struct("n", "size", "component")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    ).where((F.col("n") > SMALL) & (F.col("n") > most[0])).select(
+        "band", "value", F.col("most.component").alias("main"), _blocks(F.col("n"), F.col("size")).alias("blocks"),
+        _blocks(F.col("n") - most[0], F.col("size") - most[1]).alias("askers"),
+    )
+    mixed = labelled.join(known, ["band", "value"]).withColumn("draw", F.xxhash64("key")).checkpoint()
+    same = ["band", "value", "key", "component"]
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    held = mixed.select(*same, F.lit(False).alias("asks"), F.pmod("draw", "blocks").alias("block"), every("askers").alias("asker"))
+    asking = mixed.where("component <> main").select(*same, F.lit(True).alias("asks"), every("blocks").alias("block"), F.pmod("draw", "askers").alias("asker"))
+    return held.unionByName(asking).join(texts, "key").groupBy("band", "value", "block", "asker").applyInPandas(
+        lambda frame: links_between(frame, least), "a binary, b binary"
+    )
+
+
+def _blocks(n: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -170,36 +246,26 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     class id is the smallest doc_id of the class (null only if all are), and ``first`` marks that
     document.  If its row is repeated, each copy is marked and ``repeats``
     counts them.  Texts that are null or have no word are classes of their
-    own.  Large buckets that hold several classes after the first turn are
-    compared again under new leaders.
+    own.  Large buckets that hold several classes after a first comparison
+    with one document are compared in whole, block by block.
     """
     checkpoint_root(docs.sparkSession)
-    rows = _sketch(docs).groupBy("key", "doc_id").agg(F.count("*").alias("n"), F.first("bands").alias("bands"))
-    sketched = rows.groupBy("key").agg(_earliest("n").alias("lead"), F.first("bands").alias("bands")).select(
-        "key", "lead.doc_id", "lead.n", "bands"
+    rows = _sketch(docs).groupBy("key", "doc_id").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("size", "bands")])
+    sketched = rows.groupBy("key").agg(_earliest("n").alias("lead"), *[F.first(c).alias(c) for c in ("size", "bands")]).select(
+        "key", "lead.doc_id", "lead.n", "size", "bands"
     ).checkpoint()
-    buckets = sketched.select("doc_id", "key", F.posexplode("bands").alias("band", "value"))
+    buckets = sketched.select("doc_id", "key", "size", F.posexplode("bands").alias("band", "value"))
     shared = buckets.groupBy("band", "value").count().where("count > 1").select("band", "value").checkpoint()
-    buckets = buckets.join(shared, ["band", "value"]).withColumn("component", F.col("key")).checkpoint()
+    buckets = buckets.join(shared, ["band", "value"]).checkpoint()
     own_key = F.unhex(F.md5(F.col("text").cast("binary")))
     texts = docs.where(F.col("text").isNotNull()).select(own_key.alias("key"), "text").join(
         buckets.select("key").distinct(), "key", "left_semi"
     ).dropDuplicates(["key"]).checkpoint()
-    links = buckets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    for turn in range(TURNS):
-        links = links.union(_verify(_candidate_pairs(buckets, turn), texts, similarity)).checkpoint()
-        member = components(links)
-        if turn == TURNS - 1:
-            break
-        labelled = buckets.drop("component").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
-            "component", F.coalesce("component", "key")
-        ).checkpoint()
-        mixed = labelled.groupBy("band", "value").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")
-        ).where((F.col("x") != F.col("y")) & (F.col("n") > SMALL)).select("band", "value").checkpoint()
-        if mixed.isEmpty():
-            break
-        buckets = labelled.join(mixed, ["band", "value"]).checkpoint()
+    links = _verify(_candidate_pairs(buckets), texts, similarity).checkpoint()
+    member = components(links)
+    missing = _missing_links(buckets, member, texts, similarity).checkpoint()
+    if not missing.isEmpty():
+        member = components(links.union(missing))
     classes = sketched.select("key", "doc_id", "n").join(member.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )

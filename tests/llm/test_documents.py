@@ -87,6 +87,28 @@ def test_near_duplicates_share_a_class(docs, nothing):
     assert order_minhash.keep_first(nothing).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_group_of_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "BLOCK", 30)  # so that the group takes several blocks
+    rng, base, texts = random.Random(5), prose("base", 300), []
+    for i in range(150):
+        own = list(base)
+        for k in range(rng.randrange(1, 9)):
+            own[rng.randrange(300)] = f"edit{i}x{k}"
+        texts.append(own)
+    shingles = [[tuple(t[a : a + 5]) for a in range(296)] for t in texts]
+    expected = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            same = len(set(shingles[i]) & set(shingles[j]))
+            if same >= 0.8 * (592 - same):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).select("doc.doc_id", "class_id").collect()}
+    assert [found[i] for i in range(150)] == expected
+    assert 10 < len(set(expected)) < 140
+
+
 def test_mix_reaches_its_targets(docs, nothing):
     mixed = source_mix.mix_sources(docs).select("doc.source", "doc.doc_id", "size", "source_size", "target", "taken").collect()
     sizes = Counter()
