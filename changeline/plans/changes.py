@@ -14,11 +14,6 @@ from changeline.plans.common import decoded_changes, events
 from changeline.session import new_work_dir
 from changeline.sources.folders import read_current, write_replacing
 
-
-def write_replacing_and_folder(df, folder):
-    write_replacing(df, folder)
-    return folder
-
 UTC = dt.timezone.utc
 
 
@@ -35,7 +30,8 @@ def history_rebuild_from_log(spark: SparkSession, base: str, out_dir: str | None
     """
     versions, _ = H.build_history(events(spark, base))
     out_dir = out_dir or new_work_dir(spark, "history")
-    return read_current(spark, write_replacing_and_folder(versions.select(*H.HISTORY_COLUMNS), out_dir))
+    write_replacing(versions.select(*H.HISTORY_COLUMNS), out_dir)
+    return read_current(spark, out_dir)
 
 
 def stage_scd2(spark: SparkSession, base: str, processed_at: str = "2025-04-01 00:00:00") -> DataFrame:
@@ -106,7 +102,8 @@ def change_log_dedup(spark: SparkSession, base: str, out_dir: str | None = None)
         "copies",
     )
     out_dir = out_dir or new_work_dir(spark, "change-log")
-    return read_current(spark, write_replacing_and_folder(out, out_dir))
+    write_replacing(out, out_dir)
+    return read_current(spark, out_dir)
 
 
 def capture_filter(spark: SparkSession, base: str, include: tuple[str, ...] = ("public.customers",),
