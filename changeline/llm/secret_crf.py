@@ -1,11 +1,11 @@
 """Find secrets by patterns and a linear-chain conditional random field.
 
 Three patterns find assignments, access keys and hexadecimal strings.  The
-random field tags tokens as begin, inside or outside of a secret, from their
-shape, the words around them and the document they stand in, and adds what
-the patterns miss.  It learns from the patterns' own finds, with the words
-around a token hidden half of the time, so that it has to tell secrets by
-their shape as well.
+random field tags every token of a line as begin, inside or outside of a
+secret, from its shape, the words around it and the document it stands in, and
+adds what the patterns miss.  It learns from the patterns' own finds, with the
+words around the tokens hidden half of the time, so that it has to tell
+secrets by their shape as well.
 """
 
 from __future__ import annotations
@@ -13,24 +13,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
+from operator import ne
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeline.llm.passages import saved
+from changeline.llm.text import byte_batches
+
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-DIGIT = re.compile(r"[0-9]+")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
-NOT_TOKEN = re.compile(r"[^A-Za-z0-9+/_=-]")
-BEFORE = re.compile(r"([^\W\d_]*)[\W_]*$")
-AFTER = re.compile(r"[\W_]*([^\W\d_]*)")
-SHORTEST = 12
+TOKEN = re.compile(r"([\w+/-]+(?:=+(?!\w))?)")
+EDGE = re.compile(r"^[^\w+/-]+|[^\w+/=-]+$")
+NO_CONSONANTS = re.compile(r"[^bcdfghjklmnpqrstvwxz]+")
+LAST = "\n-"  # ends every text, so that each of its tokens has one after it
+EXCERPT = 32  # tokens of a line that are learned from together
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 
@@ -45,152 +51,264 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def chains(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that can be part of a secret.
+@lru_cache(100_000)
+def shape(token: str) -> tuple[int, ...]:
+    """What a token's own characters look like, as small numbers."""
+    n, low = len(token), token.lower()
+    lower, upper = token != token.upper(), token != low
+    digits = turns = joined = 0
+    if not token.isalpha():
+        digits = sum(map(str.isdigit, token))
+        joined = min(3, sum(map(token.count, "/_-=+")))
+    if digits or upper and low[1:] != token[1:]:
+        kinds = [c.isdigit() + 2 * c.isupper() for c in token[1:]]
+        turns = min(8, 20 * sum(map(ne, kinds, kinds[1:])) // n)
+    consonants = min(8, max(map(len, NO_CONSONANTS.split(low))))
+    plain_hex = not token.strip("0123456789abcdef")
+    return min(n // 4, 12), 10 * digits // max(1, n), turns, lower + 2 * upper, min(12, len(set(token)) // 2), plain_hex, joined, consonants
+
+
+SHAPE = ("length", "digits", "turns", "case", "distinct", "hex", "joined", "consonants")
+
+
+def page_features(text: str) -> list[str]:
+    """Features of the document that a token stands in."""
+    return [f"text length {min(6, len(text).bit_length() // 3)}", f"settings {min(3, text.count(' = '))}"]
+
+
+@dataclass
+class Column:
+    """One kind of features: those of each distinct value, and each token's value."""
+
+    features: list[list[str]]
+    of: np.ndarray
+    around: bool = False
+
+    def rows(self, names: dict[str, int]) -> np.ndarray:
+        """Numbers of each value's features; unknown ones share the last number."""
+        return np.array([[names.get(f, len(names)) for f in row] for row in self.features])
+
+
+def split_tokens(text: str) -> list[str]:
+    """What stands before each token, and the token, in turn."""
+    return TOKEN.split(text + LAST)[:-1]
+
+
+def numbered(values: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct values, "" first, and the number of each value."""
+    own = {v: i for i, v in enumerate(dict.fromkeys(["", *values]))}
+    return list(own), np.fromiter(map(own.__getitem__, values), np.int64, len(values))
 
-    Such a token has 12 characters or more and a digit.  All others are
-    outside by definition, so each run is decoded on its own.
+
+def columns(texts: list[list[str]], pages: list[list[str]]) -> tuple[list[Column], np.ndarray, np.ndarray]:
+    """Features of all tokens, which of them start a line, and where each ends.
+
+    A text is split as by ``split_tokens``; its last token isn't part of it
+    and makes a line of its own.
     """
-    chain: list[tuple[int, int]] = []
-    done = 0
-    for m in DIGIT.finditer(text):
-        if m.start() < done:
-            continue
-        start = m.start()
-        while start > done and TOKEN.match(text, start - 1, start):
-            start -= 1
-        done = TOKEN.match(text, start).end()
-        if done - start < SHORTEST:
-            continue
-        if chain and (start - chain[-1][1] > 3 or "\n" in text[chain[-1][1] : start]):
-            yield chain
-            chain = []
-        chain.append((start, done))
-    if chain:
-        yield chain
-
-
-def shape(token: str) -> list[str]:
-    """Features of a token's own characters."""
-    n = len(token)
-    digits = sum(c.isdigit() for c in token)
-    lower, upper = any(c.islower() for c in token), any(c.isupper() for c in token)
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
+    counts = np.array([len(t) // 2 for t in texts])
+    stops = np.cumsum(counts)
+    flat = list(chain.from_iterable(texts))
+    (words, word), (marks, mark) = numbered(flat[1::2]), numbered(flat[::2])
+    new = np.array(["\n" in m for m in marks])[mark]
+    new[stops - 1] = new[stops - counts] = True
+    sizes = np.array([len(w) for w in words])[word] + np.array([len(m) for m in marks])[mark]
+    ends = np.cumsum(sizes)
+    ends -= np.repeat(ends[stops - counts] - sizes[stops - counts], counts)
+    before, after = np.where(new, 0, np.roll(word, 1)), np.where(np.roll(new, -1), 0, np.roll(word, -1))
+    lower = [w.lower() for w in words]
+    shapes: dict[tuple[int, ...], int] = {}
+    own = np.array([shapes.setdefault(shape(w), len(shapes)) for w in words])
     return [
-        f"length {min(n // 8, 8)}", f"digits {10 * digits // n}", f"turns {min(8, 20 * turns // n)}",
-        f"case {lower:d}{upper:d}", f"distinct {min(12, len(set(token)) // 2)}",
-        f"hex {not token.strip('0123456789abcdef')}", f"joined {min(3, sum(token.count(c) for c in '/_-=+'))}",
-    ]
-
-
-def features(text: str, chain: list[tuple[int, int]]) -> list[list[str]]:
-    """Features of every token of a chain: shape, neighbours and document."""
-    page = [f"text length {min(6, len(text).bit_length() // 3)}", f"settings {min(3, text.count(' = '))}"]
-    rows = []
-    for start, end in chain:
-        left, right = text[max(0, start - 40) : start], text[end : end + 40]
-        rows.append(["bias", *shape(text[start:end]), *page,
-                     f"left {BEFORE.search(left)[1].lower()}", f"left mark {left.strip()[-1:]}",
-                     f"right {AFTER.match(right)[1].lower()}", f"right mark {right[:1]}"])
-    return rows
-
-
-def _around(name: str) -> bool:
-    return name.startswith(("left", "right"))
-
-
-def tag(rows: list[list[str]], weights: dict[str, np.ndarray], steps: np.ndarray) -> list[int]:
-    """The best tags of a chain by Viterbi; inside can't follow outside."""
-    back, score = [], np.array([0.0, 0.0, -np.inf])
-    for i, row in enumerate(rows):
-        here = sum((weights[f] for f in row if f in weights), np.zeros(3))
-        if i:
-            ways = score[:, None] + steps
-            back.append(ways.argmax(axis=0))
-            score = ways.max(axis=0)
-        score = score + here
-    tags = [int(score.argmax())]
-    for pointers in reversed(back):
-        tags.append(int(pointers[tags[-1]]))
-    return tags[::-1]
-
-
-def fit(examples: list[tuple[list[list[str]], list[int]]], epochs: int = 12, rate: float = 0.3, decay: float = 1e-4):
-    """Maximise the chains' conditional likelihood by adaptive gradient steps."""
-    seen = Counter(f for rows, _ in examples for row in rows for f in row)
+        Column([["bias", *(f"{name} {x:d}" for name, x in zip(SHAPE, row, strict=True))] for row in shapes], own[word]),
+        Column(pages, np.repeat(np.arange(len(texts)), counts)),
+        Column([[f"left {w}"] for w in lower], before, True),
+        Column([[f"left mark {m.strip()[-1:]}"] for m in marks], mark, True),
+        Column([[f"right {w}"] for w in lower], after, True),
+        Column([[f"right mark {m[:1]}"] for m in marks], np.roll(mark, -1), True),
+    ], new, ends
+
+
+def best_tags(here: np.ndarray, new: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The best tags of all lines by Viterbi; ``new`` marks the first token of each.
+
+    All lines make one sequence in which a first token doesn't depend on the
+    one before.  The sequence is cut into blocks that are taken side by side:
+    once from each tag that can stand before a block, and again from the
+    right one.
+    """
+    n = len(here)
+    size = int(np.sqrt(n)) + 1
+    blocks = -(-n // size)
+    here = np.concatenate((here, np.zeros((blocks * size - n, 3)))).reshape(blocks, size, 3).transpose(1, 2, 0).copy()
+    first = np.concatenate((new, np.ones(blocks * size - n, bool))).reshape(blocks, size).T
+    fresh = np.tile([0.0, 0.0, -np.inf], (3, 1))[:, :, None]
+    through = np.tile(np.where(np.eye(3, dtype=bool), 0.0, -np.inf)[:, :, None], blocks)
+    for i in range(size):
+        through = (through[:, :, None] + np.where(first[i], fresh, steps[:, :, None])).max(axis=1) + here[i]
+    score = np.zeros((3, blocks))
+    for k in range(1, blocks):
+        score[:, k] = (score[:, k - 1, None] + through[:, :, k - 1]).max(axis=0)
+    back = np.empty((size, 3, blocks), np.int8)
+    start = np.tile(np.arange(3)[:, None], blocks)  # the tag before the block that each tag's best way comes from
+    for i in range(size):
+        reach = score[:, None] + np.where(first[i], fresh, steps[:, :, None])
+        back[i] = reach.argmax(axis=0)
+        score = reach.max(axis=0) + here[i]
+        start = np.take_along_axis(start, back[i].astype(int), axis=0)
+    tag = np.empty(blocks, int)
+    tag[-1] = score[:, -1].argmax()
+    for k in range(blocks - 1, 0, -1):
+        tag[k - 1] = start[tag[k], k]
+    tags = np.empty((blocks, size), np.int8)
+    for i in range(size - 1, -1, -1):
+        tags[:, i] = tag
+        tag = back[i, tag, np.arange(blocks)]
+    return tags.reshape(-1)[:n]
+
+
+def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
+    top = x.max(axis=axis, keepdims=True)
+    return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
+
+
+def fit(parts: list[Column], new: np.ndarray, tags: np.ndarray, turns: int = 80, rate: float = 0.2, decay: float = 1e-2):
+    """Maximise the lines' conditional likelihood by adaptive gradient steps."""
+    seen = Counter()
+    for part in parts:
+        for row, times in zip(part.features, np.bincount(part.of, minlength=len(part.features)).tolist(), strict=True):
+            seen.update(dict.fromkeys(row, times))
     names = {f: i for i, f in enumerate(sorted(f for f, n in seen.items() if n >= 3))}
-    w, past = np.zeros((len(names), 3)), np.full((len(names), 3), 1e-6)
+    tables = [part.rows(names) for part in parts]
+    w, past = np.zeros((len(names) + 1, 3)), np.full((len(names) + 1, 3), 1e-6)  # the last row stays 0
     steps, steps_past = np.zeros((3, 3)), np.full((3, 3), 1e-6)
     never = np.zeros((3, 3))
-    never[OUTSIDE, INSIDE] = -np.inf
+    never[OUTSIDE, INSIDE] = -1e9
+    begins = np.flatnonzero(new)
+    lengths = np.diff(begins, append=len(new))
+    order = np.argsort(-lengths, kind="stable")
+    begins, lengths = begins[order], lengths[order]
+    live = [begins[: np.searchsorted(-lengths, -t)] + t for t in range(int(lengths.max(initial=0)))]
+    line = np.cumsum(new) - 1
+    true = np.eye(3)[tags]
+    inner = np.flatnonzero(~new)
     rng = np.random.default_rng(3)
-    for _ in range(epochs):
-        for k in rng.permutation(len(examples)):
-            rows, tags = examples[k]
-            blind = rng.random() < 0.5
-            ids = [[names[f] for f in row if f in names and not (blind and _around(f))] for row in rows]
-            here = np.array([w[i].sum(axis=0) for i in ids])
-            n, way = len(rows), steps + never
-            ahead, behind = np.zeros((n, 3)), np.zeros((n, 3))
-            ahead[0] = here[0] + [0, 0, -np.inf]
-            for t in range(1, n):
-                ahead[t] = here[t] + np.logaddexp.reduce(ahead[t - 1][:, None] + way, axis=0)
-            for t in range(n - 2, -1, -1):
-                behind[t] = np.logaddexp.reduce(way + here[t + 1] + behind[t + 1], axis=1)
-            total = np.logaddexp.reduce(ahead[-1])
-            for t in range(n):
-                gap = -np.exp(ahead[t] + behind[t] - total)
-                gap[tags[t]] += 1
-                slope = gap - decay * w[ids[t]]
-                past[ids[t]] += slope**2
-                w[ids[t]] += rate * slope / np.sqrt(past[ids[t]])
-                if t:
-                    gap = -np.exp(ahead[t - 1][:, None] + way + here[t] + behind[t] - total)
-                    gap[tags[t - 1], tags[t]] += 1
-                    steps_past += gap**2
-                    steps += rate * gap / np.sqrt(steps_past)
-    return {f: w[i] for f, i in names.items()}, steps + never
-
-
-def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_chains: int = 6_000):
+    for turn in range(turns):
+        shown = (rng.random(line[-1] + 1) < 0.5)[line].astype(float)
+        here = sum(w[t].sum(axis=1)[p.of] * (shown[:, None] if p.around else 1.0) for p, t in zip(parts, tables, strict=True))
+        way = steps + never
+        ahead, behind = here.copy(), np.zeros_like(here)
+        ahead[begins, INSIDE] = -1e9
+        for at in live[1:]:
+            ahead[at] += log_sum(ahead[at - 1][:, :, None] + way, 1)
+        for at in reversed(live[1:]):
+            behind[at - 1] = log_sum(way + (here[at] + behind[at])[:, None], 2)
+        both = ahead + behind
+        total = log_sum(both, 1)
+        gap = true - np.exp(both - total[:, None])
+        slope = -decay * w
+        for part, table in zip(parts, tables, strict=True):
+            own = gap * shown[:, None] if part.around else gap
+            for k in range(3):
+                value = np.bincount(part.of, own[:, k], len(table))
+                slope[:, k] += np.bincount(table.ravel(), np.repeat(value, table.shape[1]), len(w))
+        slope[-1] = 0
+        past = 0.9 * past + 0.1 * slope**2
+        w += rate * (1 - turn / turns) * slope / np.sqrt(past)
+        pairs = np.exp(ahead[inner - 1][:, :, None] + way + (here[inner] + behind[inner])[:, None] - total[inner][:, None, None])
+        slope = true[inner - 1].T @ true[inner] - pairs.sum(axis=0)
+        steps_past = 0.9 * steps_past + 0.1 * slope**2
+        steps += rate * (1 - turn / turns) * slope / np.sqrt(steps_past)
+    never[OUTSIDE, INSIDE] = -np.inf
+    return names, w, steps + never
+
+
+def excerpts(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """Stretches of a text's lines with their tags by the patterns' finds.
+
+    Of an assignment only the value is a secret.  No find is cut in two.
+    """
+    spans = sorted([(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+                   + [(a, b) for a, kind, b in pattern_spans(text) if kind])
+    tokens, tags, at, k, last = [], [], 0, 0, None
+    parts = split_tokens(text)
+    for before, token in zip(parts[::2], parts[1::2], strict=True):
+        start, end = at + len(before), at + len(before) + len(token)
+        while k < len(spans) and spans[k][1] <= start:
+            k += 1
+        of = k if k < len(spans) and spans[k][0] < end else None
+        inside = of is not None and tokens and (of == last or spans[of][0] < at)
+        if tokens and ("\n" in before or len(tags) >= EXCERPT and not inside):
+            yield [*tokens, before, "-"], [*tags, OUTSIDE]
+            tokens, tags, inside = [], [], False
+        tokens += before, token
+        tags.append(OUTSIDE if of is None else INSIDE if inside else BEGIN)
+        at, last = end, of
+
+
+def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_excerpts: int = 6_000):
     """Train the random field on about ``fit_docs`` documents.
 
-    They are picked by a hash of their text; of their chains at most
-    ``fit_chains`` are used.  Both bounds hold for a corpus of any size.
+    They are picked by a hash of their text; of their excerpts at most
+    ``fit_excerpts`` are used, half of them with secrets if there are so many.
+    Both bounds hold for a corpus of any size.
     """
     total = max(1, docs.count())
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, fit_docs / total))
 
     def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for text in frame["text"]:
-                spans = pattern_spans(text)
-                for chain in chains(text):
-                    tags = []
-                    for start, end in chain:
-                        of = next((s for s in spans if s[0] < end and start < s[2]), None)
-                        tags.append((OUTSIDE if of is None else BEGIN if not tags or tags[-1][1] != of else INSIDE, of))
-                    out.append((features(text, chain), [t for t, _ in tags]))
-            yield pd.DataFrame({"rows": [r for r, _ in out], "tags": [t for _, t in out]})
+            out = [(tokens, tags, page_features(text), any(tags)) for text in frame["text"] for tokens, tags in excerpts(text)]
+            yield pd.DataFrame(out, columns=["tokens", "tags", "page", "secret"])
 
     found = docs.where(F.col("text").isNotNull() & pick).select("text").mapInPandas(
-        examples, "rows array<array<string>>, tags array<int>"
+        examples, "tokens array<string>, tags array<int>, page array<string>, secret boolean"
     )
-    some = found.orderBy(F.xxhash64("rows"), "tags").limit(fit_chains).collect()
-    return fit([(row.rows, row.tags) for row in some])
-
-
-def tagged_spans(text: str, known: list[tuple[int, int, int]], model) -> list[tuple[int, int, int]]:
-    """Spans that the random field adds to the ``known`` ones."""
-    found = []
-    for chain in chains(text):
-        for (start, end), t in zip(chain, tag(features(text, chain), *model), strict=True):
-            if t == BEGIN:
-                found.append([start, 3, end])
-            elif t == INSIDE:
-                found[-1][2] = end
-    return [tuple(s) for s in found if not any(k[0] < s[2] and s[0] < k[2] for k in known)]
+    by_hash = saved(found.withColumn("turn", F.xxhash64("tokens")), "excerpts")
+    some = [row for secret in (True, False) for row in by_hash.where(F.col("secret") == secret).orderBy("turn", "page").limit(fit_excerpts // 2).collect()]
+    if not some:
+        return {}, np.zeros((1, 3)), np.zeros((3, 3))
+    parts, new, _ = columns([row.tokens for row in some], [row.page for row in some])
+    return fit(parts, new, np.concatenate([row.tags for row in some]))
+
+
+def without(span: tuple[int, int], known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``span`` that none of the ``known`` ones covers."""
+    at, stop = span
+    for start, _, end in known:
+        if end > at and start < stop:
+            if start > at:
+                yield at, start
+            at = max(at, end)
+    if at < stop:
+        yield at, stop
+
+
+def tagged_spans(texts: list[str], known: list[list[tuple[int, int, int]]], model) -> list[list[tuple[int, int, int]]]:
+    """Spans that the random field adds to the ``known`` ones of each text."""
+    names, weights, steps = model
+    split = [split_tokens(text) for text in texts]
+    parts, new, ends = columns(split, [page_features(text) for text in texts])
+    tags = best_tags(sum(weights[part.rows(names)].sum(axis=1)[part.of] for part in parts), new, steps)
+    first = np.cumsum([0, *(len(t) // 2 for t in split)])
+    tags[first[1:] - 1] = OUTSIDE
+    out = [[] for _ in texts]
+    at = np.flatnonzero(tags)
+    whole = []
+    for i, text in zip(at.tolist(), (np.searchsorted(first, at, "right") - 1).tolist(), strict=True):
+        end = int(ends[i])
+        if tags[i] == BEGIN:
+            whole.append([text, end - len(split[text][2 * (i - first[text]) + 1]), end])
+        else:
+            whole[-1][2] = end
+    for text, start, stop in whole:
+        for a, b in without((start, stop), known[text]):
+            own = texts[text][a:b]
+            left = EDGE.sub("", own)
+            if left:
+                a += own.index(left)
+                out[text].append((a, 3, a + len(left)))
+    return out
 
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -206,11 +324,11 @@ def find_secrets(docs: DataFrame, model) -> DataFrame:
 
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            known = pattern_spans(text) if text else []
-            spans = sorted(known + tagged_spans(text, known, model)) if text else []
-            out.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
+        own, out = [text or "" for text in texts], []
+        for begin, end in byte_batches(own):
+            known = [pattern_spans(text) for text in own[begin:end]]
+            for one, more in zip(known, tagged_spans(own[begin:end], known, model), strict=True):
+                out.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(one + more)])
         return pd.Series(out)
 
     return docs.withColumn("secrets", scan("text"))

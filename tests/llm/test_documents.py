@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from changeline.llm import fm_passages, order_minhash, packing, secret_crf, source_mix, suffix_groups, token_quality, toxicity
@@ -204,3 +205,35 @@ def test_secrets_by_pattern_and_context(spark, nothing):
     clean = {r.doc_id: r.text for r in secret_crf.redact_secrets(found).collect()}
     assert hidden not in clean[1] and "order-123456789012" in clean[1] and clean[2] is None and clean[3] == ""
     assert hashlib.sha256(b"").hexdigest() and secret_crf.find_secrets(nothing, model).count() == 0
+
+
+def test_secrets_without_digits_and_beyond_a_pattern(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(6)
+
+    def code(n):
+        return "".join(rng.choice("bcdfghjkmnpqrstvwxzBCDFGHJKLMNPQRSTVWXZ") for _ in range(n))
+
+    lines = [(i, f'{" ".join(prose(i, 9))} token = "{code(rng.choice([10, 24]))}" and {" ".join(prose(-i, 50))}') for i in range(200)]
+    model = secret_crf.fit_secret_tagger(spark.createDataFrame(lines, "doc_id long, text string"))
+    short, long, joined = code(10), code(24), code(12) + "AKIA" + "Q" * 20
+    text = f"the badge {short} was left by the door\nand {long} too, with {joined} in it"
+    found = secret_crf.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), model)
+    spans = [(secret_crf.KINDS[s.kind], text[s.start : s.end]) for s in found.first().secrets]
+    assert spans == [("tagged", short), ("tagged", long), ("tagged", joined[:12]), ("access", joined[12:])]
+
+
+def test_lines_are_decoded_as_whole_chains():
+    rng = np.random.default_rng(1)
+    here, new = rng.normal(size=(300, 3)), rng.random(300) < 0.05
+    new[0] = True
+    steps = rng.normal(size=(3, 3))
+    steps[0, 2] = -np.inf
+    expected = []
+    for line in np.split(np.arange(300), np.flatnonzero(new)[1:]):
+        ways = {(t,): here[line[0], t] for t in (0, 1)}
+        for i in line[1:]:
+            best = [max(ways, key=lambda w, t=t: ways[w] + steps[w[-1], t]) for t in range(3)]
+            ways = {(*w, t): ways[w] + steps[w[-1], t] + here[i, t] for t, w in enumerate(best)}
+        expected += max(ways, key=ways.get)
+    assert secret_crf.best_tags(here, new, steps).tolist() == expected
