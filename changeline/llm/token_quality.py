@@ -3,7 +3,8 @@
 A vocabulary that was built on ordinary text spends more tokens per character
 on noise, falls back to fragments of characters on broken or foreign script,
 and sees few distinct tokens in repetitive text.  Each measure has a
-rejection band per language, or per script where the language isn't known.
+rejection band per language, or per script where the language isn't known or
+has few texts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ MEASURES = ("chars_per_token", "fragment_share", "token_entropy")
 SCRIPTS = {"latin": r"\p{IsLatin}", "cyrillic": r"\p{IsCyrillic}", "greek": r"\p{IsGreek}", "arabic": r"\p{IsArabic}",
            "hebrew": r"\p{IsHebrew}", "devanagari": r"\p{IsDevanagari}", "han": r"\p{IsHan}",
            "kana": r"[\p{IsHiragana}\p{IsKatakana}]", "hangul": r"\p{IsHangul}"}
-FEW_BANDS = 10_000  # up to so many languages, their bands are sent to every task
+FEW_BANDS = 10_000  # up to so many languages and scripts, their bands are sent to every task
+LEAST_TEXTS = 20  # different texts that a band of its own takes
 _loaded: dict[int, tuple[tiktoken.Encoding, np.ndarray, np.ndarray]] = {}
 
 
@@ -146,27 +148,34 @@ def measure(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id",
     return docs.select(*keep, "text").mapInPandas(scan, kept + counts + ", ".join(f"{m} double" for m in MEASURES))
 
 
-def language_or_script(lang: Column, text: Column) -> Column:
-    """The language, or else the script of the first letter of a known one."""
-    script = F.coalesce(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(name)) for name, p in SCRIPTS.items()], F.lit("other"))
-    return F.coalesce(F.nullif(F.trim(lang), F.lit("")), script)
+def script_of(text: Column) -> Column:
+    """The first of the known scripts that has a letter in the text."""
+    return F.coalesce(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(name)) for name, p in SCRIPTS.items()], F.lit("other"))
 
 
 def rejection_bands(measured: DataFrame, width: float = 3.0) -> DataFrame:
-    """Lowest and highest accepted value of each measure for every ``band``.
+    """Lowest and highest accepted value of each measure for every ``band`` and ``script``.
 
-    A band reaches ``width`` interquartile ranges beyond the quartiles of all
-    texts of that language that pass the basic rules.
+    A band reaches ``width`` interquartile ranges beyond the quartiles of the
+    different texts of that language that pass the basic rules; copies count
+    once.  With under LEAST_TEXTS of them, those of the script count instead,
+    or else all.
     """
-    sound = measured.where(~F.col("base_failed")).groupBy("band").agg(
-        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
-    )
-    bands = [F.col("band").alias("of")]
+    groups = F.array(*[F.struct(F.lit(i).alias("level"), of.alias("of")) for i, of in enumerate((F.col("band"), F.col("script"), F.lit("")))])
+    texts = measured.where(~F.col("base_failed")).dropDuplicates(["band", "script", "same"])
+    texts = texts.select(F.explode(groups).alias("group"), "same", *MEASURES).dropDuplicates(["group", "same"])
+    sound = texts.groupBy("group").agg(F.count("*").alias("texts"), *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES])
+    edges = []
     for m in MEASURES:
         low, high = F.col(m)[0], F.col(m)[1]
         reach = F.greatest((high - low) * width, F.lit(0.01))
-        bands += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
-    return sound.select(*bands)
+        edges += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
+    edges = sound.where((F.col("texts") >= LEAST_TEXTS) | (F.col("group.level") == 2)).select("group", F.struct(*edges).alias("edges")).checkpoint()
+    found = measured.select("band", "script").distinct()
+    for level, of in enumerate(("band", "script", None)):
+        own = edges.where(F.col("group.level") == level).select(F.col("group.of").alias("of"), F.col("edges").alias(f"edges{level}"))
+        found = found.join(own, F.col("of") == (F.col(of) if of else F.lit("")), "left").drop("of")
+    return found.select(F.col("band").alias("of"), F.col("script").alias("in"), F.coalesce("edges0", "edges1", "edges2").alias("edges")).select("of", "in", "edges.*")
 
 
 def judge(docs: DataFrame, vocabulary: str, width: float = 3.0, limits: Mapping[str, int] | None = None) -> DataFrame:
@@ -175,21 +184,21 @@ def judge(docs: DataFrame, vocabulary: str, width: float = 3.0, limits: Mapping[
     A text fails the basic rules with under 50 words or with more than half
     of its words in repeated three-word windows; ``kept`` also needs every
     tokenizer measure within its language's band.  Null and empty texts have
-    no words and fail; equal rows get equal verdicts; a language whose texts
-    all fail has no band and keeps none.
+    no words and fail; equal rows get equal verdicts.
     """
     limits = {"least_words": 50, "most_repeated": 50} | dict(limits or {})
     checkpoint_root(docs.sparkSession)
-    banded = docs.select("doc_id", "text", language_or_script(F.col("lang"), F.col("text")).alias("band"))
+    scripts = docs.select("doc_id", "text", "lang", script_of(F.col("text")).alias("script"), F.xxhash64("text").alias("same"))
+    banded = scripts.withColumn("band", F.coalesce(F.nullif(F.trim("lang"), F.lit("")), "script"))
     failed = (F.col("n_words") < limits["least_words"]) | (100 * F.col("n_repeat_words") > limits["most_repeated"] * F.col("n_words"))
-    measured = measure(banded, vocabulary, ("doc_id", "band")).withColumn("base_failed", failed).checkpoint()
+    measured = measure(banded, vocabulary, ("doc_id", "band", "script", "same")).withColumn("base_failed", failed).checkpoint()
     bands = rejection_bands(measured, width).checkpoint()
     if bands.count() <= FEW_BANDS:
         bands = F.broadcast(bands)
     within = F.lit(True)
     for m in MEASURES:
         within &= F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(False))
-    return measured.join(bands, F.col("band") == F.col("of"), "left").withColumn("kept", ~F.col("base_failed") & within)
+    return measured.join(bands, (F.col("band") == F.col("of")) & (F.col("script") == F.col("in")), "left").withColumn("kept", ~F.col("base_failed") & within)
 
 
 def token_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -169,6 +169,16 @@ def test_quality_rules_reject_noise(spark, nothing):
     assert token_quality.judge(nothing, VOCABULARY).count() == 0
 
 
+@pytest.mark.skipif(VOCABULARY is None, reason="no tokenizer files")
+def test_quality_bands_ignore_copies_and_borrow_for_rare_languages(spark):
+    # The noise under the language code xx is made up for the test.
+    clean = [(i, " ".join(prose(i, 300, 40 * (i + 2))), "en") for i in range(40)]
+    noise = "".join(random.Random(i).choice("#*$%&|<>~^") + "ab "[i % 3] for i in range(900))
+    copies = [(100 + i, clean[20][1], "en") for i in range(120)]
+    found = token_quality.judge(spark.createDataFrame([*clean, *copies, (50, noise, "xx")], "doc_id long, text string, lang string"), VOCABULARY)
+    assert [r.doc_id for r in found.where("not kept").collect()] == [50]
+
+
 def test_toxicity_learns_words_in_disguise(spark, nothing):
     # Made-up insults stand in for real ones.
     def text(i, insults):
