@@ -156,9 +156,11 @@ def earlier_passages(docs: DataFrame, window: int = 50, gram: int = 16) -> DataF
     unit = Unit(window, gram, True)
     pieces = shared_pieces(docs, unit)
     same = saved(pieces.groupBy("seed", "piece").agg(
-        F.min(F.struct("doc", "mark", "at", "n")).alias("lead"), F.first("varied").alias("varied")
+        F.min(F.struct("doc", "mark", "at", "n", "anchor")).alias("lead"), F.first("varied").alias("varied")
     ), "different-pieces")
-    wanted = same.where("varied").select("lead.doc", "lead.mark", "seed", "piece", "lead.at", "lead.n", F.col("lead.doc").alias("owner"))
+    wanted = same.where("varied").select(
+        "lead.doc", "lead.mark", "seed", "piece", "lead.at", "lead.n", "lead.anchor", F.col("lead.doc").alias("owner")
+    )
     bodies = saved(piece_texts(docs, wanted, unit), "piece-texts")
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
@@ -170,7 +172,8 @@ def earlier_passages(docs: DataFrame, window: int = 50, gram: int = 16) -> DataF
         codes[np.arange(len(ids)) + words.text] = ids + 1
         at, n = runs(earlier_windows(codes, begins, counts, frame["owner"].to_numpy(np.int64), window))
         of = np.searchsorted(begins, at, "right") - 1
-        return pd.DataFrame({"seed": frame["seed"].to_numpy()[of], "piece": frame["piece"].to_numpy()[of], "offset": at - begins[of], "count": n})
+        offset = at - begins[of] + frame["skip"].to_numpy()[of]
+        return pd.DataFrame({"seed": frame["seed"].to_numpy()[of], "piece": frame["piece"].to_numpy()[of], "offset": offset, "count": n})
 
     found = by_shard(bodies, unit, SHARD_WINDOWS, search, "seed long, piece long, offset int, count int")
     firsts = same.select("seed", "piece", F.col("lead.doc").alias("earliest"))

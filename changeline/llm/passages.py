@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -131,14 +132,83 @@ def piece_texts(docs: DataFrame, pieces: DataFrame, unit: Unit) -> DataFrame:
     return rows.join(wanted, ["doc", "mark"]).select("text", "wanted").mapInPandas(cut, f"{kinds}, body binary")
 
 
+def cut_cells(parts: DataFrame, unit: Unit, bits: int) -> DataFrame:
+    """``parts`` cut where the distance to their anchor passes a multiple of 2**bits.
+
+    Equal windows have the same distance to their anchor, so they stay in one
+    ``group``: the parts of one seed and distance with the same symbols in the
+    stretch that all windows of such a cell share.  ``same`` is a hash of the
+    whole part.
+    """
+    kept = [c for c in parts.columns if c not in ("group", "skip", "n", "anchor", "body")]
+    kinds = ", ".join(f"{c} {parts.schema[c].dataType.simpleString()}" for c in kept)
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            bodies = list(frame["body"])
+            codes, first = unit.codes(bodies)
+            far = frame["anchor"].to_numpy(np.int64)
+            near = far - frame["n"].to_numpy(np.int64) + 1
+            count = (far >> bits) - (near >> bits) + 1
+            pick, ends = np.repeat(np.arange(len(frame)), count), np.cumsum(count)
+            low = (np.arange(len(pick)) - (ends - count)[pick] + (near >> bits)[pick]) << bits
+            high = low + (1 << bits) - 1
+            anchor = np.minimum(far[pick], high)
+            n, skip = anchor - np.maximum(near[pick], low) + 1, far[pick] - anchor
+            at = first[pick] + far[pick]
+            own = [unit.bodies(body, skip[b - c : b].tolist(), (n[b - c : b] + unit.window - 1).tolist())
+                   for body, b, c in zip(bodies, ends.tolist(), count.tolist(), strict=True)]
+            yield frame[kept].iloc[pick].reset_index(drop=True).assign(
+                skip=frame["skip"].to_numpy()[pick] + skip, n=n, anchor=anchor, body=[part for parts in own for part in parts], low=low,
+                common=span_hashes(codes, at - low, at - high + unit.window).view(np.int64),
+                same=span_hashes(codes, at - anchor, at - anchor + n + unit.window - 1).view(np.int64),
+            )
+
+    cells = parts.mapInPandas(cut, f"{kinds}, skip int, n int, anchor int, body binary, low int, common long, same long")
+    return cells.withColumn("group", F.xxhash64("seed", "low", "common")).drop("low", "common")
+
+
+def split_large(parts: DataFrame, unit: Unit, windows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Split every group of more than ``windows`` windows, so that no task has to hold it.
+
+    Parts that are alone are dropped, and groups of equal parts are settled:
+    with an ``owner``, those repeat that have a later one than the earliest.
+    Cells of one window are always equal, so no large group is left.  Returns
+    the other parts, and the settled ones as (seed, piece, offset, count).
+    """
+    left, settled = [], []
+    top = (unit.window // 3).bit_length() - 1
+    for bits in (top, top // 2, 0):
+        large = saved(parts.groupBy("group").agg(F.sum("n").alias("held")).where(F.col("held") > windows).select("group"), "large-groups")
+        if large.isEmpty():
+            break
+        large = F.broadcast(large)  # one row for every ``windows`` windows at most
+        left.append(parts.join(large, "group", "left_anti"))
+        cells = saved(cut_cells(parts.join(large, "group", "left_semi"), unit, bits), "cells")
+        owner = F.col("owner") if "owner" in parts.columns else F.lit(0)
+        groups = cells.groupBy("group").agg(
+            F.count("*").alias("times"), (F.min("same") != F.max("same")).alias("differ"), F.min(owner).alias("earliest")
+        )
+        # Both sides of the join come from files, so that a group with many parts can be split.
+        found = saved(cells.join(saved(groups.where("times > 1").drop("times"), "groups"), "group"), "shared-cells")
+        repeats = owner > F.col("earliest") if "owner" in parts.columns else F.lit(True)
+        settled.append(found.where(~F.col("differ") & repeats).select("seed", "piece", F.col("skip").alias("offset"), F.col("n").alias("count")))
+        parts = found.where("differ").select(*parts.columns)
+    return reduce(DataFrame.unionByName, [*left, parts]), reduce(DataFrame.unionByName, settled) if settled else None
+
+
 def by_shard(bodies: DataFrame, unit: Unit, windows: int, search: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``search`` to shards that hold all pieces of their seeds.
+    """Apply ``search`` to shards that hold all parts of their groups.
 
-    The number of shards follows the number of windows in all pieces.
+    A group has all pieces of a seed, or what they have in common if they are
+    too many for a shard.  ``skip`` is where a part starts in its piece.  The
+    number of shards follows the number of windows in all parts.
     """
-    total = bodies.agg(F.sum("n")).first()[0] or 0
-    shard = F.pmod(F.xxhash64("seed"), F.lit(max(1, -(-total // windows))))
-    return bodies.withColumn("shard", shard).groupBy("shard").applyInPandas(search, schema)
+    parts, settled = split_large(bodies.withColumn("group", F.col("seed")).withColumn("skip", F.lit(0)), unit, windows)
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    shard = F.pmod(F.xxhash64("group"), F.lit(max(1, -(-total // windows))))
+    found = parts.withColumn("shard", shard).groupBy("shard").applyInPandas(search, schema)
+    return found if settled is None else found.unionByName(settled)
 
 
 def spans_by_document(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -186,13 +186,13 @@ def split_groups(codes: np.ndarray, group: np.ndarray, begin: np.ndarray, n: np.
 
 
 def repeats_of_shard(frame: pd.DataFrame, window: int) -> pd.DataFrame:
-    """(seed, piece, offset, count) of all repeated windows between the pieces of each seed."""
+    """(seed, piece, offset, count) of all repeated windows between the parts of each group."""
     lengths = frame["body"].str.len().to_numpy(np.int64) + 1
     first = np.cumsum(lengths) - lengths
     codes = np.frombuffer(b"\0".join([*frame["body"], b""]), np.uint8).astype(np.int64) + 1
     hashed = codes.astype(np.uint64)
     (source, group, begin, n), settled = split_groups(
-        hashed, frame["seed"].to_numpy().view(np.uint64), first, frame["n"].to_numpy(np.int64), first + frame["anchor"].to_numpy(np.int64), window
+        hashed, frame["group"].to_numpy().view(np.uint64), first, frame["n"].to_numpy(np.int64), first + frame["anchor"].to_numpy(np.int64), window
     )
     _, of = np.unique(group, return_inverse=True)
     size = n + window  # with the 0 that ends each part
@@ -215,7 +215,7 @@ def repeats_of_shard(frame: pd.DataFrame, window: int) -> pd.DataFrame:
     source, begin, count = (np.concatenate([f[i] for f in found]) for i in range(3))
     return pd.DataFrame({
         "seed": frame["seed"].to_numpy()[source], "piece": frame["piece"].to_numpy()[source],
-        "offset": begin - first[source], "count": count,
+        "offset": begin - first[source] + frame["skip"].to_numpy()[source], "count": count,
     })
 
 

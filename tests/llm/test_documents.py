@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from changeline.llm import fm_passages, order_minhash, packing, secret_crf, source_mix, suffix_groups, token_quality, toxicity
+from changeline.llm import fm_passages, order_minhash, packing, passages, secret_crf, source_mix, suffix_groups, token_quality, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, secrets string, size int, key string, taken string"
@@ -77,6 +78,26 @@ def test_repeated_strings_go_everywhere(docs, nothing):
     assert suffix_groups.drop_repeated_strings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("module", [fm_passages, suffix_groups])
+def test_no_shard_holds_all_pieces_of_a_common_passage(spark, monkeypatch, module):
+    passage = prose("common", 90)
+    texts = [(i, " ".join(prose(i, 60) + passage[i % 3 :] + prose(-i, 60))) for i in range(1, 120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    drop = fm_passages.drop_earlier_passages if module is fm_passages else suffix_groups.drop_repeated_strings
+    whole = Counter(map(tuple, drop(docs).collect()))
+    held, by_shard = [], module.by_shard
+
+    def watched(bodies, unit, windows, search, schema):
+        parts, _ = passages.split_large(bodies.withColumn("group", F.col("seed")).withColumn("skip", F.lit(0)), unit, windows)
+        held.extend(r["sum(n)"] for r in parts.groupBy("group").sum("n").collect())
+        return by_shard(bodies, unit, windows, search, schema)
+
+    monkeypatch.setattr(module, "by_shard", watched)
+    monkeypatch.setattr(module, "SHARD_WINDOWS", 300)
+    assert Counter(map(tuple, drop(docs).collect())) == whole
+    assert max(held, default=0) <= 300 and sum(r[3] > 0 for r in whole) > 100
+
+
 def test_near_duplicates_share_a_class(docs, nothing):
     found = order_minhash.near_duplicates(docs).select("doc.doc_id", "class_id", "first").collect()
     classes = {r.doc_id: r.class_id for r in found}
