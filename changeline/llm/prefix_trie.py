@@ -29,7 +29,7 @@ from changeline.session import configure
 
 ROOT = hashlib.md5(b"").digest()
 TOTALS = ("leaves", "saved_chars")
-HOT = 10_000  # a parent of more than one in so many nodes sends its id to all tasks
+TASK_ROWS = 20_000  # sequences or nodes for each task of a step
 RUN = 1 << 16  # ids that are joined to one text before they are hashed
 
 
@@ -43,7 +43,7 @@ def number_turns(turns: DataFrame, *ties: str, most: int = 1_000_000) -> DataFra
     A conversation of more than ``most`` turns is numbered in several tasks.
     """
     order = [F.col("turn").asc_nulls_first(), *ties]
-    if turns.groupBy("conv_id").count().where(F.col("count") > most).isEmpty():
+    if (turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0) <= most:
         return turns.withColumn("position", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)) - 1)
     split = assign_split(turns.withColumns({"id": F.col("conv_id"), "lsn": F.col("turn")}), most).drop("id", "lsn")
     before = Window.partitionBy("conv_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,13 +53,14 @@ def number_turns(turns: DataFrame, *ties: str, most: int = 1_000_000) -> DataFra
     return numbered.withColumn("position", (F.col("before") + F.col("within") - 1).cast("int")).drop("split", "count", "before", "within")
 
 
-def _blocks(turns: DataFrame, levels: int) -> list[DataFrame]:
+def _blocks(turns: DataFrame, levels: int, tasks: int) -> list[DataFrame]:
     """Names of all whole runs of 1, 2, 4, ... turns: (conv, block, name)."""
     blocks = [turns.select("conv", F.col("position").alias("block"), "name")]
     for _ in range(1, levels):
         pair = F.struct(F.col("block"), F.col("name"))
         halves = blocks[-1].groupBy("conv", F.shiftright("block", 1).alias("half")).agg(F.min(pair).alias("a"), F.max(pair).alias("b"), F.count("*").alias("n"))
-        blocks.append(saved(halves.where("n = 2").select("conv", F.col("half").alias("block"), _name(F.col("a.name"), F.col("b.name")).alias("name")), "turn-blocks"))
+        pairs = halves.where("n = 2").select("conv", F.col("half").alias("block"), _name(F.col("a.name"), F.col("b.name")).alias("name"))
+        blocks.append(saved(pairs.coalesce(tasks), "turn-blocks"))
     return blocks
 
 
@@ -88,11 +89,11 @@ def _links(tries: DataFrame, level: int) -> DataFrame:
     return tries.where(F.col("turns") == 1 << level).groupBy(F.col("end").alias("node")).agg(F.min("up").alias("above"))
 
 
-def _graft(nodes: DataFrame, tries: list[DataFrame]) -> DataFrame:
+def _graft(nodes: DataFrame, tries: list[DataFrame], tasks: int) -> DataFrame:
     """(node, leaves, saved_chars): each node's totals over its subtree, from ``nodes`` (node, up, depth, ...)."""
 
     def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node").agg(F.min("depth").alias("depth"), *[F.sum(t).alias(t) for t in TOTALS])
+        return rows.groupBy("node").agg(F.min("depth").alias("depth"), *[F.sum(t).alias(t) for t in TOTALS]).coalesce(tasks)
 
     # hanging[k]: totals of the trie of 2**k turns under each node at a multiple of that depth.
     hanging = [saved(add(nodes.where("depth > 0").select(F.col("up").alias("node"), (F.col("depth") - 1).alias("depth"), *TOTALS)), "hanging")]
@@ -130,22 +131,23 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     """
     configure(turns.sparkSession)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    rows = turns.where("conv_id is not null").select(
-        "conv_id", "turn", role.alias("role"), _name(F.length(role).cast("string"), F.lit(" "), role, text).alias("name"), F.length(text).alias("chars"))
-    items = saved(number_turns(rows, "role", "name").select(F.col("conv_id").alias("conv"), "position", "name", "chars"), "turns")
+    rows = saved(turns.where("conv_id is not null").select(
+        "conv_id", "turn", role.alias("role"), _name(F.length(role).cast("string"), F.lit(" "), role, text).alias("name"), F.length(text).alias("chars")), "hashed-turns")
+    tasks = 1 + rows.count() // TASK_ROWS
+    items = saved(number_turns(rows, "role", "name").select(F.col("conv_id").alias("conv"), "position", "name", "chars").coalesce(tasks), "turns")
     lengths = items.groupBy("conv").agg(F.count("*").cast("int").alias("turns"))
     if conversations is not None:
         others = conversations.where("conv_id is not null").select(F.col("conv_id").alias("conv"), F.lit(0).alias("turns"))
         lengths = lengths.unionByName(others).groupBy("conv").agg(F.max("turns").alias("turns"))
-    lengths = saved(lengths, "conversations")
+    lengths = saved(lengths.coalesce(tasks), "conversations")
     levels = max(1, int(lengths.agg(F.max("turns")).first()[0] or 0).bit_length())
 
-    blocks = _blocks(items, levels)
+    blocks = _blocks(items, levels, tasks)
     start = lengths.where("turns > 0").select(
         "conv", F.lit(ROOT).alias("up"), F.lit(0).alias("at"), "turns", F.lit(None).cast("binary").alias("end"), F.lit(1).cast("long").alias("convs"), F.lit(True).alias("own"))
     tries = [start]
     for level in reversed(range(levels)):
-        tries.insert(0, saved(_cut(tries[0], blocks[level], level), "tries"))
+        tries.insert(0, saved(_cut(tries[0], blocks[level], level).coalesce(tasks), "tries"))
     tries.pop()
 
     single = tries[0].groupBy(F.col("end").alias("node")).agg(
@@ -156,13 +158,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     named = single.join(last, ["conv_id", "depth"]).unionByName(top)
     children = single.groupBy(F.col("up").alias("node")).agg(F.count("*").alias("n_children"))
     nodes = named.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
-    nodes = saved(nodes.withColumns({"leaves": F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long"), "saved_chars": (F.col("n_convs") - 1) * F.col("chars")}), "nodes")
+    leaf = F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long")
+    nodes = saved(nodes.withColumns({"leaves": leaf, "saved_chars": (F.col("n_convs") - 1) * F.col("chars")}).coalesce(tasks), "nodes")
 
-    parents = nodes.select(F.col("node").alias("up"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    hot = F.broadcast(parents.where(F.col("n_children") * HOT > nodes.count()).drop("n_children"))
-    rest = nodes.join(hot, "up", "left_anti").join(parents.drop("n_children"), "up", "left")
-    linked = nodes.join(hot, "up").unionByName(rest).drop(*TOTALS, "chars")
-    totals = _graft(nodes, tries).drop("depth").withColumnRenamed("leaves", "n_leaves")
+    # Both sides come from files, so that Spark can split a parent of very many nodes.
+    parents = nodes.select(F.col("node").alias("up"), F.col("conv_id").alias("parent_conv_id"))
+    linked = nodes.join(parents, "up", "left").drop(*TOTALS, "chars")
+    totals = _graft(nodes, tries, tasks).drop("depth").withColumnRenamed("leaves", "n_leaves")
     ends = tries[0].where("own").select(F.col("end").alias("node"), F.col("conv").alias("conv_id"))
     return linked.join(totals, "node"), ends.unionByName(lengths.where("turns = 0").select(F.lit(ROOT).alias("node"), F.col("conv").alias("conv_id")))
 

@@ -60,7 +60,6 @@ def test_trie_equals_prefix_by_prefix(spark, monkeypatch):
     others = spark.createDataFrame([(5,), (300_000,), (7,), (None,)], "conv_id long")
     expected = plain_trie(conversations)
     assert sorted(map(tuple, prefix_trie.trie_report(turns, others).collect()), key=repr) == expected
-    monkeypatch.setattr(prefix_trie, "HOT", 0)
     monkeypatch.setattr(prefix_trie, "RUN", 3)
     assert sorted(map(tuple, prefix_trie.trie_report(turns, others).collect()), key=repr) == expected
     assert prefix_trie.trie_report(turns.limit(0)).count() == 0
