@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeline.functions.frames import micros_to_timestamp
 from changeline.operators import history as H
 from changeline.operators.envelope import flatten
+from changeline.operators.overtaking import count_overtaking
 from changeline.plans.common import decoded_changes, events
 from changeline.session import new_work_dir
 from changeline.sources.folders import read_current, write_replacing
@@ -78,9 +79,9 @@ def truncate_time(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def change_log_dedup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def change_log_dedup(spark: SparkSession, base: str, out_dir: str | None = None, log: str = "change_messages") -> DataFrame:
     """One row per source change, with its copy count and offsets; written out."""
-    dec = decoded_changes(spark, base, with_key=False)
+    dec = decoded_changes(spark, base, with_key=False, log=log)
     f = flatten(dec).where(F.col("lsn").isNotNull())
     g = f.groupBy("lsn").agg(
         F.min_by(
@@ -391,42 +392,10 @@ def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     return count_overtaking(change_log_dedup(spark, base).where(F.col("id").isNotNull()))
 
 
-def count_overtaking(log: DataFrame) -> DataFrame:
-    """Late changes with the number of changes that overtook them, and the delay.
+def late_event_report_at_scale(spark: SparkSession, base: str, split_rows: int = H.DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """The same for the second connector's log, where one customer has most of the late changes.
 
-    In arrival order, a key's changes fall into runs that no change leaves:
-    all before a run have a lower ``lsn`` and all after it a higher one.  Only
-    runs of several changes hold late ones.  Within a run, changes are
-    numbered by ``lsn``.  Of two numbers, the higher has a 1 and the lower a 0
-    at the first binary digit in which they differ, so for each digit a
-    running count over changes that agree in all digits before it finds those
-    that overtook: n log n rows for a run of n changes, and no pairs.
+    Keys of more than ``split_rows`` changes are counted in blocks.
     """
-    place = ["kafka_timestamp", "partition", "offset"]
-    arrival = Window.partitionBy("id").orderBy(*place)
-    backwards = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in place])
-    before, so_far = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, 0)
-    joined = F.max("lsn").over(arrival.rowsBetween(*before)) > F.col("_least")
-    run = ["id", "_run"]
-    by_lsn = Window.partitionBy(*run).orderBy("lsn")
-    higher = Window.partitionBy(*run).orderBy(F.col("lsn").desc()).rowsBetween(*before)
-    runs = (
-        log.select("lsn", "id", "operation", *place)
-        .withColumn("_least", F.min("lsn").over(backwards.rowsBetween(*so_far)))
-        .withColumn("_starts", F.when(joined, 0).otherwise(1))
-        .withColumn("_run", F.sum("_starts").over(arrival.rowsBetween(*so_far)))
-        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*run)))
-        .where("_size > 1")
-        .withColumn("_number", F.row_number().over(by_lsn) - 1)
-        .withColumn("_first", F.min("kafka_timestamp").over(higher))
-    )
-    digits = runs.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("_size") - 1)) - 1)))
-    alike = Window.partitionBy(*run, "_digit", F.expr("shiftright(_number, _digit + 1)")).orderBy(*place)
-    one = F.expr("shiftright(_number, _digit) & 1")
-    counted = digits.withColumn("_one", one).withColumn("_passed", F.sum("_one").over(alike.rowsBetween(*before)))
-    delay = (F.unix_micros("kafka_timestamp") - F.unix_micros(F.first("_first"))) / 1000
-    return (
-        counted.where("_one = 0 and _passed > 0")
-        .groupBy("lsn", "id", "operation", "kafka_timestamp")
-        .agg(F.sum("_passed").alias("ahead"), delay.cast("bigint").alias("delay_ms"))
-    )
+    log = change_log_dedup(spark, base, log="late_messages")
+    return count_overtaking(log.where(F.col("id").isNotNull()), split_rows)

@@ -25,14 +25,14 @@ def catalog(spark: SparkSession, base: str) -> dict[int, str]:
     return decode.load_catalog(tables.read_catalog(spark, base))
 
 
-def decoded_changes(spark: SparkSession, base: str, with_key: bool = True) -> DataFrame:
-    """Decoded envelopes of the change topic (every row, damaged ones too)."""
+def decoded_changes(spark: SparkSession, base: str, with_key: bool = True, log: str = "change_messages") -> DataFrame:
+    """Decoded envelopes of the change topic (every row, damaged ones too), from the table ``log``."""
     prepare(spark)
-    return envelope.decode_changes(tables.read_messages(spark, base), catalog(spark, base),
+    return envelope.decode_changes(tables.read_messages(spark, base, log), catalog(spark, base),
                                    with_key=with_key)
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
+def events(spark: SparkSession, base: str, log: str = "change_messages") -> DataFrame:
     """One event per source change, checkpointed (see ``change_events``)."""
-    dec = decoded_changes(spark, base, with_key=False)
+    dec = decoded_changes(spark, base, with_key=False, log=log)
     return envelope.change_events(dec).checkpoint()

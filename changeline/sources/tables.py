@@ -36,9 +36,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_messages(spark: SparkSession, base: str) -> DataFrame:
-    """The message log as a batch, with its fixed Kafka-source schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, "change_messages"))
+def read_messages(spark: SparkSession, base: str, log: str = "change_messages") -> DataFrame:
+    """A message log as a batch, with its fixed Kafka-source schema."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(base, log))
 
 
 def read_catalog(spark: SparkSession, base: str) -> DataFrame:

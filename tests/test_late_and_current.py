@@ -4,6 +4,8 @@ import random
 from datetime import datetime, timedelta
 from itertools import permutations
 
+import pytest
+
 from changeline.operators.current_state import live_rows, merge_changes, state_of
 from changeline.plans.changes import count_overtaking
 from changeline.plans.history import current_state_upsert
@@ -21,7 +23,8 @@ def event(lsn, id, op):
     return lsn, id, op, at, at, None if op in "dt" else (id, f"name {lsn}", None, None, 0, None)
 
 
-def test_overtaken_changes_match_a_count_of_pairs(spark):
+@pytest.mark.parametrize("split_rows", [1_000_000, 50, 7])
+def test_overtaken_changes_match_a_count_of_pairs(spark, split_rows):
     rng = random.Random(5)
     log = []
     for key, size, reach in ((1, 1, 0), (2, 40, 0), (3, 60, 5), (4, 70, 70), (5, 33, 1)):
@@ -34,7 +37,7 @@ def test_overtaken_changes_match_a_count_of_pairs(spark):
         if ahead:
             want.add((lsn, key, op, at, len(ahead), (at - min(x[3] for x in ahead)) // timedelta(milliseconds=1)))
     kinds = "lsn bigint, id bigint, operation string, kafka_timestamp timestamp, partition int, offset bigint"
-    got = count_overtaking(spark.createDataFrame(log, kinds)).select("lsn", "id", "operation", "kafka_timestamp", "ahead", "delay_ms")
+    got = count_overtaking(spark.createDataFrame(log, kinds), split_rows).select("lsn", "id", "operation", "kafka_timestamp", "ahead", "delay_ms")
     assert {tuple(r) for r in got.collect()} == want and len(want) > 50
     assert count_overtaking(spark.createDataFrame([], kinds)).count() == 0
 
@@ -45,8 +48,9 @@ def test_a_late_block_on_one_key_finishes(spark):
         "id as lsn", "1L as id", "'u' as operation", f"timestamp_seconds((id + {n}) % {2 * n}) as kafka_timestamp",
         "0 as partition", f"(id + {n}) % {2 * n} as offset",
     )
-    found = count_overtaking(block).selectExpr("count(*)", "min(ahead)", "max(ahead)").first()
-    assert tuple(found) == (n, n, n)
+    for split_rows in (4 * n, n // 3):
+        found = count_overtaking(block, split_rows).selectExpr("count(*)", "min(ahead)", "max(ahead)").first()
+        assert tuple(found) == (n, n, n)
 
 
 def test_merged_state_is_the_same_in_any_order(spark):
