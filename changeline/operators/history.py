@@ -74,20 +74,20 @@ def assign_epoch(df: DataFrame, marks: DataFrame, lsn_col: str = "lsn",
                  max_broadcast: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame]:
     """Add ``epoch`` = number of truncate marks with a lower ``lsn``.
 
-    Returns the frame and a table ``(epoch, end_t)``: epoch ``j`` ends at the
-    time of the ``(j+1)``-th mark.
+    Returns the frame and a table ``(epoch, end_t, end_lsn)``: epoch ``j`` ends
+    with the ``(j+1)``-th mark.
     """
     spark = df.sparkSession
     # One job: fetch up to max_inline + 1 marks; count them only when there are more.
     head = [int(r[0]) for r in marks.select("lsn").limit(max_inline + 1).collect()]
     n = len(head) if len(head) <= max_inline else marks.count()
     if n == 0:
-        empty = spark.createDataFrame([], "epoch bigint, end_t timestamp")
+        empty = spark.createDataFrame([], "epoch bigint, end_t timestamp, end_lsn bigint")
         return df.withColumn("epoch", F.lit(0).cast("bigint")), empty
     ranked = marks.select(
         "lsn", "t", (F.row_number().over(Window.orderBy("lsn")) - 1).cast("bigint").alias("epoch")
     )
-    ends = ranked.select("epoch", F.col("t").alias("end_t"))
+    ends = ranked.select("epoch", F.col("t").alias("end_t"), F.col("lsn").alias("end_lsn"))
     if n <= max_broadcast:
         ends = F.broadcast(ends)
     x = F.col(lsn_col)
@@ -209,9 +209,9 @@ def mark_versions(keyed: DataFrame, ends: DataFrame) -> DataFrame:
         e = ends
         kept = kept.join(e, "epoch", "left")
         close = F.when(F.col("_next").isNotNull(), F.col("_next.t")).otherwise(F.col("end_t"))
-        kept = kept.withColumn("close_t", close).drop("end_t")
+        kept = kept.withColumn("close_t", close).withColumn("close_lsn", F.coalesce(F.col("_next.lsn"), F.col("end_lsn"))).drop("end_t", "end_lsn")
     else:
-        kept = kept.withColumn("close_t", F.col("_next.t"))
+        kept = kept.withColumns({"close_t": F.col("_next.t"), "close_lsn": F.col("_next.lsn")})
     return kept.withColumn("closed", F.col("_next").isNotNull() | F.col("close_t").isNotNull()).drop("_next")
 
 
@@ -221,11 +221,13 @@ def build_history(events: DataFrame, seed: DataFrame | None = None,
 
     ``events``: one row per source change with ``lsn, id, op, t,
     kafka_timestamp, after``.  ``seed``: optional ``id`` rows for keys that
-    already have an open version before the log starts.
+    already have an open version before the log starts, or before an ``lsn``
+    of their own.
 
     Returns ``(versions, seed_closes)``.  ``versions`` has
-    ``HISTORY_COLUMNS``; ``seed_closes`` has ``id, close_t, closed`` for the
-    seeded keys (``closed`` false while still open), or None.
+    ``HISTORY_COLUMNS`` and ``close_lsn``, the change that closed it;
+    ``seed_closes`` has ``id, close_t, close_lsn, closed`` for the seeded keys
+    (``closed`` false while still open), or None.
     """
     marks = truncate_marks(events)
     keyed = events.where(F.col("op").isin("c", "u", "d", "r") & F.col("id").isNotNull()).select(
@@ -235,7 +237,7 @@ def build_history(events: DataFrame, seed: DataFrame | None = None,
         keyed = keyed.unionByName(
             seed.select(
                 "id",
-                F.lit(LONG_MIN).cast("bigint").alias("lsn"),
+                (F.col("lsn") if "lsn" in seed.columns else F.lit(LONG_MIN)).cast("bigint").alias("lsn"),
                 F.lit("u").alias("op"),
                 F.lit(None).cast("timestamp").alias("t"),
                 F.lit(None).cast("timestamp").alias("kafka_timestamp"),
@@ -260,10 +262,11 @@ def build_history(events: DataFrame, seed: DataFrame | None = None,
         F.col("t").alias("cdc_timestamp"),
         "kafka_timestamp",
         "lsn",
+        "close_lsn",
     )
     seed_closes = None
     if seed is not None:
-        seed_closes = kept.where(F.col("_seed")).select("id", "close_t", "closed")
+        seed_closes = kept.where(F.col("_seed")).select("id", "close_t", "close_lsn", "closed")
     return versions, seed_closes
 
 
