@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeline.llm.components import components
 from changeline.llm.text import byte_batches, encode, mix, split_words
-from changeline.session import checkpoint_root
+from changeline.session import checkpoint_root, configure
 
 SHINGLE = 5
 BANDS = 12
@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     own.  Large buckets that hold several classes after a first comparison
     with one document are compared in whole, block by block.
     """
-    checkpoint_root(docs.sparkSession)
+    checkpoint_root(configure(docs.sparkSession))
     rows = _sketch(docs).groupBy("key", "doc_id").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("size", "bands")])
     sketched = rows.groupBy("key").agg(_earliest("n").alias("lead"), *[F.first(c).alias(c) for c in ("size", "bands")]).select(
         "key", "lead.doc_id", "lead.n", "size", "bands"

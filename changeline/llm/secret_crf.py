@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from changeline.llm.passages import saved
 from changeline.llm.text import byte_batches
+from changeline.session import configure
 
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(
@@ -253,6 +254,7 @@ def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_excerpts: int
     ``fit_excerpts`` are used, half of them with secrets if there are so many.
     Both bounds hold for a corpus of any size.
     """
+    configure(docs.sparkSession)
     total = max(1, docs.count())
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, fit_docs / total))
 
@@ -325,7 +327,7 @@ def find_secrets(docs: DataFrame, model) -> DataFrame:
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
         own, out = [text or "" for text in texts], []
-        for begin, end in byte_batches(own):
+        for begin, end in byte_batches(own, 4_000_000):  # the more at once, the fewer tokens are looked up again
             known = [pattern_spans(text) for text in own[begin:end]]
             for one, more in zip(known, tagged_spans(own[begin:end], known, model), strict=True):
                 out.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(one + more)])

@@ -21,6 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeline.llm.passages import saved
+from changeline.session import configure
+
 # Letters of other scripts that look like Latin ones.
 LOOKALIKES = str.maketrans({
     "а": "a", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y", "х": "x",
@@ -189,10 +192,16 @@ def training_fold(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Lexicon:
-    """Fit on the labelled documents outside the held-out fold."""
-    known = labels.where(training_fold(F.col("doc_id")) != 1).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return fit_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+def learn_from_labels(docs: DataFrame, labels: DataFrame, fit_docs: int = 20_000) -> Lexicon:
+    """Fit on about ``fit_docs`` labelled documents outside the held-out fold.
+
+    They are drawn by id before their texts are read, and written once.
+    """
+    configure(docs.sparkSession)
+    known = labels.where((training_fold(F.col("doc_id")) != 1) & F.col("toxic").isNotNull()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    share = min(1.0, fit_docs / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return fit_lexicon(saved(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled"), fit_docs)
 
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
