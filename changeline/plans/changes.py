@@ -126,9 +126,9 @@ def capture_filter(spark: SparkSession, base: str, include: tuple[str, ...] = ("
     )
 
 
-def daily_churn(spark: SparkSession, base: str) -> DataFrame:
-    """Creates, reads, updates, deletes, truncates and distinct keys per day."""
-    ev = events(spark, base).withColumn("day", F.to_date("t"))
+def daily_churn(spark: SparkSession, base: str, start: str = "2025-03-01", end: str = "2025-03-31") -> DataFrame:
+    """Creates, reads, updates, deletes, truncates and distinct keys per day from ``start`` to ``end``."""
+    ev = events(spark, base).withColumn("day", F.to_date("t")).where(F.col("day").between(start, end))
     op = F.col("op")
     return ev.groupBy("day").agg(
         F.count_if(op == "c").alias("creates"),

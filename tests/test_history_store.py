@@ -88,3 +88,13 @@ def test_replay_of_an_empty_log(spark, monkeypatch):
     log = stored.read_messages(spark, data_dir("sf0.001"))
     monkeypatch.setattr(stored, "read_messages", lambda *_: log.where(F.lit(False)))
     assert history.scd2_incremental_replay(spark, data_dir("sf0.001")).count() == 0
+
+
+def test_commits_that_cannot_be_read_stop_the_job(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    store.apply(spark.createDataFrame([event(1, 1, "c", 0)], EVENT))
+    commits = next(tmp_path.glob("table/run-*/_commits"))
+    spark.range(1).write.parquet(str(commits / "other=1"))  # two kinds of partitions in one folder
+    with pytest.raises(Exception, match="(?i)conflicting"):
+        HistoryStore(spark, str(tmp_path)).apply(spark.createDataFrame([event(2, 1, "u", 1)], EVENT))
+    assert len(list(tmp_path.glob("table/run-*"))) == 1
