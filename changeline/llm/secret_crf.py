@@ -3,9 +3,11 @@
 Three patterns find assignments, access keys and hexadecimal strings.  The
 random field tags every token of a line as begin, inside or outside of a
 secret, from its shape, the words around it and the document it stands in, and
-adds what the patterns miss.  It learns from the patterns' own finds, with the
-words around the tokens hidden half of the time, so that it has to tell
-secrets by their shape as well.
+adds what the patterns miss.  It learns from the patterns' own finds.  So that
+it also knows secrets of other shapes and in other places, most of them are
+exchanged for random ones while fitting, random ones are put into ordinary
+lines, and the words around a token, or the document's features, are hidden
+half of the time.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ NO_CONSONANTS = re.compile(r"[^bcdfghjklmnpqrstvwxz]+")
 LAST = "\n-"  # ends every text, so that each of its tokens has one after it
 EXCERPT = 32  # tokens of a line that are learned from together
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABETS = (LOWER + UPPER + DIGITS, LOWER + UPPER + DIGITS + "+/", LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER, LOWER, DIGITS + "abcdef", DIGITS + "ABCDEF")
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -83,7 +87,7 @@ class Column:
 
     features: list[list[str]]
     of: np.ndarray
-    around: bool = False
+    hidden: int = 0  # what is hidden at once while fitting: 0 nothing, 1 the words around, 2 the document
 
     def rows(self, names: dict[str, int]) -> np.ndarray:
         """Numbers of each value's features; unknown ones share the last number."""
@@ -122,11 +126,11 @@ def columns(texts: list[list[str]], pages: list[list[str]]) -> tuple[list[Column
     own = np.array([shapes.setdefault(shape(w), len(shapes)) for w in words])
     return [
         Column([["bias", *(f"{name} {x:d}" for name, x in zip(SHAPE, row, strict=True))] for row in shapes], own[word]),
-        Column(pages, np.repeat(np.arange(len(texts)), counts)),
-        Column([[f"left {w}"] for w in lower], before, True),
-        Column([[f"left mark {m.strip()[-1:]}"] for m in marks], mark, True),
-        Column([[f"right {w}"] for w in lower], after, True),
-        Column([[f"right mark {m[:1]}"] for m in marks], np.roll(mark, -1), True),
+        Column(pages, np.repeat(np.arange(len(texts)), counts), 2),
+        Column([[f"left {w}"] for w in lower], before, 1),
+        Column([[f"left mark {m.strip()[-1:]}", f"apart {m != ''.join(m.split())}"] for m in marks], mark),
+        Column([[f"right {w}"] for w in lower], after, 1),
+        Column([[f"right mark {m[:1]}"] for m in marks], np.roll(mark, -1), 1),
     ], new, ends
 
 
@@ -195,8 +199,8 @@ def fit(parts: list[Column], new: np.ndarray, tags: np.ndarray, turns: int = 80,
     inner = np.flatnonzero(~new)
     rng = np.random.default_rng(3)
     for turn in range(turns):
-        shown = (rng.random(line[-1] + 1) < 0.5)[line].astype(float)
-        here = sum(w[t].sum(axis=1)[p.of] * (shown[:, None] if p.around else 1.0) for p, t in zip(parts, tables, strict=True))
+        shown = (rng.random((3, line[-1] + 1)) < [[1.0], [0.5], [0.5]])[:, line, None].astype(float)
+        here = sum(w[t].sum(axis=1)[p.of] * shown[p.hidden] for p, t in zip(parts, tables, strict=True))
         way = steps + never
         ahead, behind = here.copy(), np.zeros_like(here)
         ahead[begins, INSIDE] = -1e9
@@ -209,7 +213,7 @@ def fit(parts: list[Column], new: np.ndarray, tags: np.ndarray, turns: int = 80,
         gap = true - np.exp(both - total[:, None])
         slope = -decay * w
         for part, table in zip(parts, tables, strict=True):
-            own = gap * shown[:, None] if part.around else gap
+            own = gap * shown[part.hidden]
             for k in range(3):
                 value = np.bincount(part.of, own[:, k], len(table))
                 slope[:, k] += np.bincount(table.ravel(), np.repeat(value, table.shape[1]), len(w))
@@ -247,10 +251,46 @@ def excerpts(text: str) -> Iterator[tuple[list[str], list[int]]]:
         at, last = end, of
 
 
+def random_secret(rng: np.random.Generator) -> str:
+    """Random characters of one alphabet, whole, in groups, or after a short prefix."""
+    letters = ALPHABETS[rng.integers(len(ALPHABETS))]
+    own = "".join(letters[i] for i in rng.integers(len(letters), size=int(rng.integers(10, 65))))
+    form = rng.integers(6)
+    if form == 0:
+        size = int(rng.integers(4, 13))
+        return "-_"[rng.integers(2)].join(own[i : i + size] for i in range(0, len(own), size))
+    return f"{own[:3].lower()}_{own[3:]}" if form == 1 else f"{own}.{own[::-1]}" if form == 2 else own
+
+
+def varied(tokens: list[str], tags: list[int], rng: np.random.Generator) -> tuple[list[str], list[int]]:
+    """An excerpt with random secrets in place of three in four of its own.
+
+    Of the excerpts without a secret, a third get one in place of a token.
+    One ordinary word in ten is set in capitals or joined to the one before,
+    as in names of products, so that capitals alone don't make a secret.
+    """
+    place = int(rng.integers(3 * len(tags))) if not any(tags) else -1
+    out, own, fresh = [], [], False
+    for i, (before, token, tag) in enumerate(zip(tokens[::2], tokens[1::2], tags, strict=True)):
+        if tag != INSIDE:
+            fresh = i == place and i < len(tags) - 1 or tag == BEGIN and rng.random() < 0.75
+            if fresh:
+                parts = TOKEN.split(random_secret(rng))[:-1]
+                out += [before, *parts[1:]]
+                own += [BEGIN, *[INSIDE] * (len(parts) // 2 - 1)]
+        if not fresh:
+            if tag == OUTSIDE and token.isalpha() and rng.random() < 0.1:
+                left = tokens[2 * i - 1] if i and not tags[i - 1] else ""
+                token = (token.upper(), token.title(), left.title() + token.title())[rng.integers(3)]
+            out += before, token
+            own.append(tag)
+    return out, own
+
+
 def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_excerpts: int = 6_000):
     """Train the random field on about ``fit_docs`` documents.
 
-    They are picked by a hash of their text; of their excerpts at most
+    They are picked by a hash of their text; of their different excerpts at most
     ``fit_excerpts`` are used, half of them with secrets if there are so many.
     Both bounds hold for a corpus of any size.
     """
@@ -266,12 +306,15 @@ def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_excerpts: int
     found = docs.where(F.col("text").isNotNull() & pick).select("text").mapInPandas(
         examples, "tokens array<string>, tags array<int>, page array<string>, secret boolean"
     )
-    by_hash = saved(found.withColumn("turn", F.xxhash64("tokens")), "excerpts")
-    some = [row for secret in (True, False) for row in by_hash.where(F.col("secret") == secret).orderBy("turn", "page").limit(fit_excerpts // 2).collect()]
+    different = found.groupBy(F.xxhash64("tokens").alias("turn")).agg(F.min(F.struct("tokens", "tags", "page", "secret")).alias("one"))
+    by_hash = saved(different.select("turn", "one.*"), "excerpts")
+    some = [row for secret in (True, False) for row in by_hash.where(F.col("secret") == secret).orderBy("turn").limit(fit_excerpts // 2).collect()]
     if not some:
         return {}, np.zeros((1, 3)), np.zeros((3, 3))
-    parts, new, _ = columns([row.tokens for row in some], [row.page for row in some])
-    return fit(parts, new, np.concatenate([row.tags for row in some]))
+    rng = np.random.default_rng(5)
+    tokens, tags = zip(*(varied(row.tokens, row.tags, rng) for row in some), strict=True)
+    parts, new, _ = columns(tokens, [row.page for row in some])
+    return fit(parts, new, np.concatenate(tags))
 
 
 def without(span: tuple[int, int], known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:

@@ -254,6 +254,27 @@ def test_secrets_without_digits_and_beyond_a_pattern(spark):
     assert spans == [("tagged", short), ("tagged", long), ("tagged", joined[:12]), ("access", joined[12:])]
 
 
+def test_secrets_of_other_shapes_in_new_documents(spark):
+    # All credentials and addresses here are made up for the test.
+    rng = random.Random(8)
+    address = lambda: ".".join(str(rng.randrange(256)) for _ in range(4))
+    lines = [(i, f'{" ".join(prose(i, 9))} {address()} token = "{rng.randbytes(20).hex()}" {" ".join(prose(-i, 50))}\n{" ".join(prose(i + 900, 30))} {address()}') for i in range(400)]
+    model = secret_crf.fit_secret_tagger(spark.createDataFrame(lines, "doc_id long, text string"))
+    mixed = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"
+    shapes = [lambda: "sk_live_" + "".join(rng.choices(mixed, k=24)), lambda: "-".join(rng.randbytes(n).hex() for n in (4, 2, 2, 2, 6)),
+              lambda: ".".join("".join(rng.choices(mixed, k=n)) for n in (20, 40, 30)), lambda: "".join(rng.choices(mixed[:24] + "234567", k=32))]
+    hits = false = 0
+    for i in range(200):
+        own, (left, right) = shapes[i % 4](), (" ".join(prose(f"{side}{i}", 40)) for side in "ab")
+        text = f"{left} {own} {right} see {address()}"
+        found = secret_crf.tagged_spans([text], [secret_crf.pattern_spans(text)], model)[0]
+        at = len(left) + 1
+        covered = {k for a, _, b in found for k in range(a, b)} | {k for a, _, b in secret_crf.pattern_spans(text) for k in range(a, b)}
+        hits += covered >= set(range(at, at + len(own)))
+        false += any(b <= at or a >= at + len(own) for a, _, b in found)
+    assert hits >= 180 and false <= 10
+
+
 def test_lines_are_decoded_as_whole_chains():
     rng = np.random.default_rng(1)
     here, new = rng.normal(size=(300, 3)), rng.random(300) < 0.05
