@@ -1,8 +1,8 @@
 """Check captured URLs against block and allow lists as they were when fetched.
 
 Dated list entries become validity intervals per list and pattern, and each
-capture is joined as of its fetch time with the entries for its host, the
-domains above it, and the beginnings of its path.
+capture is joined as of its fetch time with the entries for its host and the
+domains above it, alone or with a beginning of its path.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ def _pattern(text: Column) -> Column:
 
 
 def url_patterns(url: Column) -> Column:
-    """All patterns that cover a URL: its host with each beginning of its
-    path, and every domain above the host."""
-    whole = _pattern(url)
-    host = F.split(F.substring_index(whole, "/", 1), r"\.")
+    """All patterns that cover a URL: its host and every domain above it, each
+    alone and with every beginning of the path."""
+    parts = F.split(_pattern(url), "/")
+    host = F.split(parts[0], r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(host)), lambda i: F.array_join(F.slice(host, i, F.size(host)), "."))
-    parts = F.split(whole, "/")
-    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
-    return F.filter(F.array_distinct(F.concat(domains, paths)), lambda p: p != "")
+    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.concat(F.array(F.lit("")), F.slice(parts, 2, i - 1)), "/"))
+    both = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, p))))
+    return F.filter(F.array_distinct(both), lambda p: p != "")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

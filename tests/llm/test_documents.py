@@ -177,6 +177,22 @@ def test_packing_places_every_word_once(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_opens_the_size_that_costs_least():
+    sizes = [2048, 4096, 8192]
+
+    def total(lengths, sizes):
+        bins, _, capacity = packing.pack_pieces(lengths, sizes)
+        return sum(packing.cost(c, packing.OVERHEAD) for c in dict(zip(bins.tolist(), capacity.tolist(), strict=True)).values())
+
+    assert set(packing.pack_pieces([1100] * 699, sizes)[2].tolist()) == {4096}  # three cost 1.57 a word; one in 2048 costs 2.15, seven in 8192 1.60
+    assert set(packing.pack_pieces([2000] * 700, sizes)[2].tolist()) == {2048}
+    rng = np.random.default_rng(4)
+    for top in (1200, 2048, 3000, 8192):
+        lengths = rng.integers(1, top, 2000, endpoint=True)
+        singles = [total(lengths, [s]) for s in sizes if s >= lengths.max()]
+        assert total(lengths, sizes) <= min(singles)
+
+
 @pytest.mark.skipif(VOCABULARY is None, reason="no tokenizer files")
 def test_quality_rules_reject_noise(spark, nothing):
     clean = [(i, " ".join(prose(i, 300, 300)), "en") for i in range(40)]

@@ -46,3 +46,12 @@ def test_lists_count_as_of_the_fetch(spark):
     }
     assert found.count() == 9 and found.columns == [*captures.columns, "listed"]
     assert url_lists.check_captures(captures.where(F.lit(False)), lists).count() == 0
+
+
+def test_path_entries_cover_subdomains(spark):
+    day = datetime(2025, 3, 1)
+    lists = spark.createDataFrame([("spam", False, "example.com/bad", True, day)], "list string, allows boolean, pattern string, active boolean, dated timestamp")
+    asked = ["http://www.example.com/bad/page", "https://a.b.example.com/bad", "http://example.com/bad?x", "http://www.example.com/badly", "http://www.example.com/", "http://bad.example.org/bad"]
+    captures = spark.createDataFrame([(i, url, day) for i, url in enumerate(asked)], "id int, url string, fetched_at timestamp")
+    found = url_lists.check_captures(captures, lists).where("listed.blocked").collect()
+    assert sorted(r.id for r in found) == [0, 1, 2]
