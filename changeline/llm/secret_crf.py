@@ -13,12 +13,11 @@ half of the time.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
-from operator import ne
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -37,7 +36,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"([\w+/-]+(?:=+(?!\w))?)")
 EDGE = re.compile(r"^[^\w+/-]+|[^\w+/=-]+$")
-NO_CONSONANTS = re.compile(r"[^bcdfghjklmnpqrstvwxz]+")
+CONSONANTS, HEX_DIGITS = frozenset("bcdfghjklmnpqrstvwxz"), frozenset("0123456789abcdef")
 LAST = "\n-"  # ends every text, so that each of its tokens has one after it
 EXCERPT = 32  # tokens of a line that are learned from together
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -56,21 +55,47 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-@lru_cache(100_000)
-def shape(token: str) -> tuple[int, ...]:
-    """What a token's own characters look like, as small numbers."""
-    n, low = len(token), token.lower()
-    lower, upper = token != token.upper(), token != low
-    digits = turns = joined = 0
-    if not token.isalpha():
-        digits = sum(map(str.isdigit, token))
-        joined = min(3, sum(map(token.count, "/_-=+")))
-    if digits or upper and low[1:] != token[1:]:
-        kinds = [c.isdigit() + 2 * c.isupper() for c in token[1:]]
-        turns = min(8, 20 * sum(map(ne, kinds, kinds[1:])) // n)
-    consonants = min(8, max(map(len, NO_CONSONANTS.split(low))))
-    plain_hex = not token.strip("0123456789abcdef")
-    return min(n // 4, 12), 10 * digits // max(1, n), turns, lower + 2 * upper, min(12, len(set(token)) // 2), plain_hex, joined, consonants
+@lru_cache(10_000)
+def traits(c: str) -> tuple[bool, ...]:
+    """Of a character: digit, capital, has a capital, has a small form, joins parts, consonant, hexadecimal."""
+    low = c.lower()
+    return c.isdigit(), c.isupper(), c != c.upper(), c != low, c in "/_-=+", low in CONSONANTS, c in HEX_DIGITS
+
+
+def shapes(words: list[str]) -> np.ndarray:
+    """What the characters of each word look like: a row of small numbers, named in SHAPE.
+
+    The characters of all words stand in one array, each word with a line end after it.
+    """
+    codes = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    met = np.flatnonzero(np.bincount(codes))
+    table = np.zeros((7, int(met[-1]) + 1), bool)
+    table[:, met] = np.array([traits(chr(c)) for c in met.tolist()]).T
+    digit, capital, lower, upper, joins, consonant, plain = table[:, codes]
+    stops = np.flatnonzero(codes == ord("\n"))
+    starts = np.concatenate(([0], stops[:-1] + 1))
+    sizes = stops - starts
+    some = np.maximum(sizes, 1)
+
+    def total(hits: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(hits, starts, dtype=np.int64)
+
+    digits = total(digit)
+    turn = np.zeros(len(codes), bool)  # the character is of another kind than the one before; the first of a word doesn't count
+    turn[1:] = (digit[1:] != digit[:-1]) | (capital[1:] != capital[:-1])
+    turn[starts] = turn[stops] = False
+    turn[np.minimum(starts + 1, stops)] = False
+    place = np.arange(len(codes))
+    run = place - np.maximum.accumulate(np.where(consonant, 0, place + 1)) + 1  # line ends part the words
+    word = np.repeat(np.arange(len(words)), sizes + 1)
+    pairs = np.sort(word << 21 | codes)
+    new = np.concatenate(([True], pairs[1:] != pairs[:-1]))
+    distinct = np.bincount(pairs[new] >> 21, minlength=len(words)) - 1
+    return np.stack([
+        np.minimum(sizes // 4, 12), 10 * digits // some, np.minimum(8, 20 * total(turn) // some),
+        (total(lower) > 0) + 2 * (total(upper) > 0), np.minimum(12, distinct // 2), total(plain) == sizes,
+        np.minimum(3, total(joins)), np.minimum(8, np.maximum.reduceat(run, starts)),
+    ], axis=1)
 
 
 SHAPE = ("length", "digits", "turns", "case", "distinct", "hex", "joined", "consonants")
@@ -101,15 +126,17 @@ def split_tokens(text: str) -> list[str]:
 
 def numbered(values: list[str]) -> tuple[list[str], np.ndarray]:
     """The distinct values, "" first, and the number of each value."""
-    own = {v: i for i, v in enumerate(dict.fromkeys(["", *values]))}
-    return list(own), np.fromiter(map(own.__getitem__, values), np.int64, len(values))
+    own = defaultdict(count(1).__next__, {"": 0})
+    of = np.fromiter(map(own.__getitem__, values), np.int64, len(values))
+    return list(own), of
 
 
-def columns(texts: list[list[str]], pages: list[list[str]]) -> tuple[list[Column], np.ndarray, np.ndarray]:
+def columns(texts: list[list[str]], pages: list[list[str]], known: set[str] | None = None) -> tuple[list[Column], np.ndarray, np.ndarray]:
     """Features of all tokens, which of them start a line, and where each ends.
 
     A text is split as by ``split_tokens``; its last token isn't part of it
-    and makes a line of its own.
+    and makes a line of its own.  With ``known``, other neighbouring words
+    count as one, which no feature names.
     """
     counts = np.array([len(t) // 2 for t in texts])
     stops = np.cumsum(counts)
@@ -117,19 +144,20 @@ def columns(texts: list[list[str]], pages: list[list[str]]) -> tuple[list[Column
     (words, word), (marks, mark) = numbered(flat[1::2]), numbered(flat[::2])
     new = np.array(["\n" in m for m in marks])[mark]
     new[stops - 1] = new[stops - counts] = True
-    sizes = np.array([len(w) for w in words])[word] + np.array([len(m) for m in marks])[mark]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))[word] + np.array([len(m) for m in marks])[mark]
     ends = np.cumsum(sizes)
     ends -= np.repeat(ends[stops - counts] - sizes[stops - counts], counts)
-    before, after = np.where(new, 0, np.roll(word, 1)), np.where(np.roll(new, -1), 0, np.roll(word, -1))
-    lower = [w.lower() for w in words]
-    shapes: dict[tuple[int, ...], int] = {}
-    own = np.array([shapes.setdefault(shape(w), len(shapes)) for w in words])
+    near, place = numbered([w if known is None or w in known else "?" for w in map(str.lower, words)])
+    place = place[word]
+    before, after = np.where(new, 0, np.roll(place, 1)), np.where(np.roll(new, -1), 0, np.roll(place, -1))
+    looks, own = np.unique(shapes(words) @ 16 ** np.arange(len(SHAPE)), return_inverse=True)
+    looks = looks[:, None] >> 4 * np.arange(len(SHAPE)) & 15
     return [
-        Column([["bias", *(f"{name} {x:d}" for name, x in zip(SHAPE, row, strict=True))] for row in shapes], own[word]),
+        Column([["bias", *(f"{name} {x:d}" for name, x in zip(SHAPE, row, strict=True))] for row in looks.tolist()], own[word]),
         Column(pages, np.repeat(np.arange(len(texts)), counts), 2),
-        Column([[f"left {w}"] for w in lower], before, 1),
+        Column([[f"left {w}"] for w in near], before, 1),
         Column([[f"left mark {m.strip()[-1:]}", f"apart {m != ''.join(m.split())}"] for m in marks], mark),
-        Column([[f"right {w}"] for w in lower], after, 1),
+        Column([[f"right {w}"] for w in near], after, 1),
         Column([[f"right mark {m[:1]}"] for m in marks], np.roll(mark, -1), 1),
     ], new, ends
 
@@ -333,7 +361,7 @@ def tagged_spans(texts: list[str], known: list[list[tuple[int, int, int]]], mode
     """Spans that the random field adds to the ``known`` ones of each text."""
     names, weights, steps = model
     split = [split_tokens(text) for text in texts]
-    parts, new, ends = columns(split, [page_features(text) for text in texts])
+    parts, new, ends = columns(split, [page_features(text) for text in texts], {f.partition(" ")[2] for f in names})
     tags = best_tags(sum(weights[part.rows(names)].sum(axis=1)[part.of] for part in parts), new, steps)
     first = np.cumsum([0, *(len(t) // 2 for t in split)])
     tags[first[1:] - 1] = OUTSIDE
