@@ -436,9 +436,13 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name[s["kind"]], s["start"], s["end"])), ",")
 
+    def counted(kind):
+        # A second parameter of the inner function would be the span's place in the list.
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind))
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)],
+        *[counted(k).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -254,6 +254,19 @@ def test_secrets_by_pattern_and_context(spark, nothing):
     assert hashlib.sha256(b"").hexdigest() and secret_crf.find_secrets(nothing, model).count() == 0
 
 
+def test_secret_report_counts_each_kind(spark, tmp_path):
+    # All credentials here are made up for the test.
+    key, code = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
+    texts = [f"{code} then {key}, {code} and {key}", f"{key} secret=abcdef token: '{code}' password = short", "PASSWD=abcdef api_key:abcdefg", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in secret_crf.secret_report(spark, str(tmp_path)).collect()}
+    assert [(found[i].n_assign, found[i].n_access, found[i].n_hex) for i in range(5)] == [(0, 2, 2), (2, 1, 1), (2, 0, 0), (0, 0, 0), (0, 0, 0)]
+    for i, text in enumerate(texts):
+        kinds = (secret_crf.ASSIGN, secret_crf.ACCESS, secret_crf.HEX)
+        spans = sorted((m.start(), k, m.end()) for k, pattern in enumerate(kinds) for m in pattern.finditer(text or "") if k or len(m[2]) >= 6)
+        assert found[i].base_sha256 == hashlib.sha256(",".join(f"{secret_crf.KINDS[k]}:{a}:{b}" for a, k, b in spans).encode()).hexdigest()
+
+
 def test_secrets_without_digits_and_beyond_a_pattern(spark):
     # All credentials here are made up for the test.
     rng = random.Random(6)
