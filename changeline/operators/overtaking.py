@@ -7,14 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeline.operators.history import DEFAULT_SPLIT_ROWS, assign_split
+from changeline.operators.history import assign_split
 
 PLACE = ["kafka_timestamp", "partition", "offset"]  # order of arrival
 BEFORE, SO_FAR = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, 0)
+BLOCK_ROWS = 200_000  # changes of a key that are counted together: each is held once for every binary digit of their number
 CHANGE = ["lsn", "id", "operation", "kafka_timestamp"]
 
 
-def count_overtaking(log: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def count_overtaking(log: DataFrame, split_rows: int = BLOCK_ROWS) -> DataFrame:
     """Late changes with the number of changes that overtook them, and the delay.
 
     A change is late if one of its key with a higher ``lsn`` arrived before.

@@ -6,6 +6,7 @@ from itertools import permutations
 
 import pytest
 
+from changeline.operators import overtaking
 from changeline.operators.current_state import live_rows, merge_changes, state_of
 from changeline.plans.changes import count_overtaking
 from changeline.plans.history import current_state_upsert
@@ -53,6 +54,13 @@ def test_a_late_block_on_one_key_finishes(spark):
         assert tuple(found) == (n, n, n)
 
 
+def test_a_busy_key_is_counted_in_blocks(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(overtaking, "_overtaken_in_blocks", lambda log, size: used.append(size) or overtaking._overtaken(log, ["id"]))
+    log = spark.range(300_000).selectExpr("id as lsn", "1L as id", "'u' as operation", "timestamp_seconds(id) as kafka_timestamp", "0 as partition", "id as offset")
+    assert count_overtaking(log).count() == 0 and len(used) == 1 and used[0] < 300_000
+
+
 def test_merged_state_is_the_same_in_any_order(spark):
     export = state_of(spark.createDataFrame([(7, "old", None, None, START, None)] * 2 + [(8, "old", None, None, START, None)], EXPORT))
     assert live_rows(export).count() == 2
