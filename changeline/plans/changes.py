@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeline.functions.frames import micros_to_timestamp
 from changeline.operators import history as H
 from changeline.operators.envelope import flatten
-from changeline.operators.overtaking import count_overtaking
+from changeline.operators.overtaking import BLOCK_ROWS, count_overtaking
 from changeline.plans.common import decoded_changes, events
 from changeline.session import new_work_dir
 from changeline.sources.folders import read_current, write_replacing
@@ -392,7 +392,7 @@ def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     return count_overtaking(change_log_dedup(spark, base).where(F.col("id").isNotNull()))
 
 
-def late_event_report_at_scale(spark: SparkSession, base: str, split_rows: int = H.DEFAULT_SPLIT_ROWS) -> DataFrame:
+def late_event_report_at_scale(spark: SparkSession, base: str, split_rows: int = BLOCK_ROWS) -> DataFrame:
     """The same for the second connector's log, where one customer has most of the late changes.
 
     Keys of more than ``split_rows`` changes are counted in blocks.
