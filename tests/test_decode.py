@@ -109,3 +109,14 @@ def test_damaged_messages_decode_as_they_do_one_by_one(spark):
                 assert (error or found) == alone(frame, convert)
             else:
                 assert found is None and (len(frame) < 5 or frame[0] != 0 or sid not in schemas)
+
+
+def test_histories_decode_no_more_than_they_need(spark):
+    base = data_dir("sf0.001")
+    log, cat = read_messages(spark, base), catalog(spark, base)
+    whole, less = (
+        envelope.change_events(envelope.decode_changes(log, cat, with_key=False, shape=shape))
+        for shape in (envelope.ENVELOPE_SHAPE, envelope.HISTORY_SHAPE)
+    )
+    assert less.schema["before"].dataType.fieldNames() == ["id"]
+    assert sorted(map(repr, less.drop("before").collect())) == sorted(map(repr, whole.drop("before").collect()))
