@@ -39,6 +39,7 @@ EDGE = re.compile(r"^[^\w+/-]+|[^\w+/=-]+$")
 CONSONANTS, HEX_DIGITS = frozenset("bcdfghjklmnpqrstvwxz"), frozenset("0123456789abcdef")
 LAST = "\n-"  # ends every text, so that each of its tokens has one after it
 EXCERPT = 32  # tokens of a line that are learned from together
+EXCERPT_BYTES = 250_000  # of text whose excerpts are held at once: as lists of tokens they take some 20 times as much
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 ALPHABETS = (LOWER + UPPER + DIGITS, LOWER + UPPER + DIGITS + "+/", LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER, LOWER, DIGITS + "abcdef", DIGITS + "ABCDEF")
@@ -279,6 +280,15 @@ def excerpts(text: str) -> Iterator[tuple[list[str], list[int]]]:
         at, last = end, of
 
 
+def excerpt_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The excerpts of all texts, those of a few texts at a time."""
+    for frame in frames:
+        texts = frame["text"].tolist()
+        for begin, end in byte_batches(texts, EXCERPT_BYTES):
+            out = [(tokens, tags, page_features(text), any(tags)) for text in texts[begin:end] for tokens, tags in excerpts(text)]
+            yield pd.DataFrame(out, columns=["tokens", "tags", "page", "secret"])
+
+
 def random_secret(rng: np.random.Generator) -> str:
     """Random characters of one alphabet, whole, in groups, or after a short prefix."""
     letters = ALPHABETS[rng.integers(len(ALPHABETS))]
@@ -326,13 +336,8 @@ def fit_secret_tagger(docs: DataFrame, fit_docs: int = 20_000, fit_excerpts: int
     total = max(1, docs.count())
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, fit_docs / total))
 
-    def examples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = [(tokens, tags, page_features(text), any(tags)) for text in frame["text"] for tokens, tags in excerpts(text)]
-            yield pd.DataFrame(out, columns=["tokens", "tags", "page", "secret"])
-
     found = docs.where(F.col("text").isNotNull() & pick).select("text").mapInPandas(
-        examples, "tokens array<string>, tags array<int>, page array<string>, secret boolean"
+        excerpt_frames, "tokens array<string>, tags array<int>, page array<string>, secret boolean"
     )
     different = found.groupBy(F.xxhash64("tokens").alias("turn")).agg(F.min(F.struct("tokens", "tags", "page", "secret")).alias("one"))
     by_hash = saved(different.select("turn", "one.*"), "excerpts")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,6 +268,14 @@ def test_secret_report_counts_each_kind(spark, tmp_path):
         assert found[i].base_sha256 == hashlib.sha256(",".join(f"{secret_crf.KINDS[k]}:{a}:{b}" for a, k, b in spans).encode()).hexdigest()
 
 
+def test_excerpts_of_many_texts_come_a_few_at_a_time():
+    texts = [" ".join(prose(i, 3000)) + "\npassword = abc123def" for i in range(60)]  # made up for this test
+    frames = list(secret_crf.excerpt_frames(iter([pd.DataFrame({"text": texts})])))
+    assert max(f["tokens"].map(lambda t: len("".join(t))).sum() for f in frames) < 300_000
+    whole = [(tokens, tags) for text in texts for tokens, tags in secret_crf.excerpts(text)]
+    assert [(r.tokens, r.tags) for f in frames for r in f.itertuples()] == whole
+
+
 def test_secrets_without_digits_and_beyond_a_pattern(spark):
     # All credentials here are made up for the test.
     rng = random.Random(6)
