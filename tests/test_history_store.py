@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeline.operators import history as H
+from changeline.operators.envelope import decode_changes
 from changeline.operators.incremental import HistoryStore
 from changeline.plans import history, tables
+from changeline.plans.common import events
 from changeline.session import new_work_dir
 from changeline.sources import tables as stored
 from changeline.sources.folders import read_if_written
@@ -59,6 +61,19 @@ def test_daily_versions_hold_events_of_all_months(spark, monkeypatch):
     assert store.read(4).where("id = 900001 and is_current").count() == 0
 
 
+def test_replay_reads_each_message_in_one_batch(spark, monkeypatch):
+    read = []
+
+    def decode(messages, *args, **kwargs):
+        read.append(set(messages.inputFiles()))
+        return decode_changes(messages, *args, **kwargs)
+
+    monkeypatch.setattr(history, "decode_changes", decode)
+    found = history.scd2_incremental_replay(spark, data_dir("sf0.001"), batch_rows=400)
+    assert len(read) > 1 and all(read) and len(set.union(*read)) == sum(map(len, read))
+    assert rows(found) == rows(H.build_history(events(spark, data_dir("sf0.001")))[0])
+
+
 def test_repaired_history_is_well_formed(spark, monkeypatch):
     kinds = stored.read_history(spark, data_dir("sf0.001")).select(*history.STORED_COLUMNS).schema
     day = lambda n: START + timedelta(days=n)
