@@ -61,6 +61,16 @@ def test_daily_versions_hold_events_of_all_months(spark, monkeypatch):
     assert store.read(4).where("id = 900001 and is_current").count() == 0
 
 
+def test_rows_opened_and_closed_between_versions(spark, monkeypatch):
+    # The second change in the source's order has a later day than the third.
+    log = [event(1, 900001, "c", 2), event(2, 900001, "u", 5), event(3, 900001, "u", 3), event(4, 900002, "c", 3), event(5, 900002, "d", 6)]
+    monkeypatch.setattr(history, "events", lambda *_: spark.createDataFrame(log, EVENT))
+    monkeypatch.setattr(history, "_DAILY", {})
+    found = history.history_versions_between(spark, data_dir("sf0.001"), 2, 5).where("id > 900000")
+    assert {(r.change, r.lsn, r.valid_to) for r in found.collect()} == {("opened", 2, START + timedelta(days=3)), ("closed", 4, START + timedelta(days=6))}
+    assert history.history_commit_log(spark, data_dir("sf0.001")).count() == 32
+
+
 def test_replay_reads_each_message_in_one_batch(spark, monkeypatch):
     read = []
 
