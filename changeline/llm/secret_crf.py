@@ -21,7 +21,7 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeline.llm.passages import saved
@@ -413,23 +413,25 @@ def find_secrets(docs: DataFrame, model) -> DataFrame:
 
 
 def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mark`` and drop the spans."""
-
-    @F.pandas_udf("string")
-    def cover(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, own in zip(texts, spans, strict=True):
-            if text is not None and len(own):
-                parts, at = [], 0
-                for span in own:
-                    if span["start"] >= at:
-                        parts += [text[at : span["start"]], mark]
-                    at = max(at, span["end"])
-                text = "".join([*parts, text[at:]])
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    return found.withColumn("text", cover("text", "secrets")).drop("secrets")
+    """Replace every secret in ``text`` by ``mark`` and drop the spans.
+
+    Overlapping secrets get one mark.  This is done by Spark itself: a second
+    Python step would need a second worker for every task that finds secrets.
+    """
+
+    def cover(held: Column, span: Column) -> Column:
+        gap = span["start"] - held["at"]
+        kept = F.concat(held["done"], F.substring(held["rest"], F.lit(1), gap), F.lit(mark))
+        at = F.greatest(held["at"], span["end"])
+        return F.struct(
+            F.when(gap >= 0, kept).otherwise(held["done"]).alias("done"),
+            F.substr(held["rest"], at - held["at"] + 1).alias("rest"),
+            at.alias("at"),
+        )
+
+    whole = F.struct(F.lit("").alias("done"), F.col("text").alias("rest"), F.lit(0).alias("at"))
+    clean = F.aggregate("secrets", whole, cover, lambda held: F.concat(held["done"], held["rest"]))
+    return found.withColumn("text", clean).drop("secrets")
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeline.llm import fm_passages, order_minhash, packing, passages, secret_crf, source_mix, suffix_groups, token_quality, toxicity
+from changeline.session import configure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, secrets string, size int, key string, taken string"
@@ -217,6 +218,14 @@ def test_quality_bands_ignore_copies_and_borrow_for_rare_languages(spark):
     assert [r.doc_id for r in found.where("not kept").collect()] == [50]
 
 
+def test_long_texts_reach_a_worker_a_few_at_a_time(spark):
+    configure(spark)
+    texts = spark.range(0, 12, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    sizes = texts.mapInPandas(lambda frames: (pd.DataFrame({"n": [f["text"].str.len().sum()]}) for f in frames), "n long")
+    found = [r.n for r in sizes.collect()]
+    assert sum(found) == 12_000_000 and max(found) <= 3_000_000
+
+
 def test_toxicity_learns_words_in_disguise(spark, nothing):
     # Made-up insults stand in for real ones.
     def text(i, insults):
@@ -255,6 +264,16 @@ def test_secrets_by_pattern_and_context(spark, nothing):
     assert hashlib.sha256(b"").hexdigest() and secret_crf.find_secrets(nothing, model).count() == 0
 
 
+def test_overlapping_secrets_get_one_mark_without_a_second_worker(spark):
+    # The texts are made up for the test.
+    texts = [("é😀 abc def, ghi", [(3, 0, 6), (5, 3, 10), (5, 3, 6), (12, 1, 15)]), ("ab", [(0, 0, 1), (1, 0, 2)]), ("é", []), ("", []), (None, [])]
+    covered = secret_crf.redact_secrets(spark.createDataFrame(texts, f"text string, secrets {secret_crf.SPANS}"))
+    assert [r.text for r in covered.collect()] == ["é😀 [secret], [secret]", "[secret][secret]", "é", "", None]
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    plan = secret_crf.redact_secrets(secret_crf.find_secrets(docs, secret_crf.fit_secret_tagger(docs)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_secret_report_counts_each_kind(spark, tmp_path):
     # All credentials here are made up for the test.
     key, code = "AKIA" + "Q7" * 9, "0123456789abcdef" * 2
