@@ -11,7 +11,7 @@ from changeline.functions.frames import millis_to_timestamp
 from changeline.operators import history as H
 from changeline.operators.asof import valid_at
 from changeline.operators.envelope import VALUE_COLUMNS
-from changeline.plans.common import events
+from changeline.plans.common import history_events
 from changeline.session import new_work_dir
 from changeline.sources import tables as src
 from changeline.sources.folders import read_current, write_replacing
@@ -47,7 +47,7 @@ def history_from_exports(spark: SparkSession, base: str, out_dir: str | None = N
     Changes committed before an export apply before it, all others after it.
     ``origin`` tells whether a version was opened by the log or by an export.
     """
-    log = events(spark, base)
+    log = history_events(spark, base)
     exports = src.read_snapshots(spark, base)
     times = [r[0] for r in exports.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]  # one for each export
     if not times:

@@ -1,13 +1,15 @@
 """Exports against an event-by-event replay, and versions as of a moment against all pairs."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
 
+from changeline.functions import avro
 from changeline.operators import history as H
 from changeline.plans import exports
-from changeline.plans.common import events
+from changeline.plans.common import events, history_events
 from changeline.sources import tables
 from conftest import data_dir
 
@@ -93,3 +95,23 @@ def test_conformed_export_rows_are_open_versions(spark):
     export = spark.createDataFrame(rows, "snapshot_at timestamp, id long, name string, email string, phone string, created_at timestamp, updated_at timestamp")
     found = exports.exported_versions(export)
     assert found.columns == H.HISTORY_COLUMNS and [r.is_current for r in found.collect()] == [True]
+
+
+def test_events_for_a_history_hold_no_old_rows(spark, tmp_path):
+    # The schema and the log are made up for the test.
+    row = {"type": "record", "name": "Row", "fields": [{"name": "id", "type": "long"}, {"name": "name", "type": "string"}]}
+    source = {"type": "record", "name": "Source", "fields": [{"name": "lsn", "type": "long"}, {"name": "ts_ms", "type": "long"}]}
+    schema = json.dumps({"type": "record", "name": "Envelope", "fields": [
+        {"name": "before", "type": ["null", row]}, {"name": "after", "type": ["null", "Row"]}, {"name": "source", "type": source},
+        {"name": "op", "type": "string"}, {"name": "ts_ms", "type": "long"}]})
+    writer = avro.compile_writer(avro.parse_schema(schema))
+    a, b = {"id": 7, "name": "a"}, {"id": 7, "name": "b"}
+    changes = [(1, "c", None, a), (2, "u", a, b), (2, "u", a, b), (3, "d", b, None)]
+    log = [(None, b"\0\0\0\0\5" + avro.encode_datum(writer, {"before": old, "after": new, "source": {"lsn": lsn, "ts_ms": 10 * lsn}, "op": op, "ts_ms": 20 * lsn}),
+            tables.CHANGE_TOPIC, 0, i, dt.datetime(2025, 3, 1), 0) for i, (lsn, op, old, new) in enumerate(changes)]
+    spark.createDataFrame(log, tables.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/change_messages.parquet")
+    spark.createDataFrame([(5, schema)], "schema_id int, schema_json string").write.parquet(f"{tmp_path}/writer_schemas.parquet")
+    found = history_events(spark, str(tmp_path))
+    assert "before" not in found.columns
+    assert [(r.lsn, r.id, r.op, r.source_ts_ms, r.after and r.after.name) for r in found.orderBy("lsn").collect()] == [
+        (1, 7, "c", 10, "a"), (2, 7, "u", 20, "b"), (3, 7, "d", 30, None)]
